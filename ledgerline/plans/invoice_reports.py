@@ -60,9 +60,11 @@ def fx_rate_outliers(invoices: DataFrame, tolerance: float = 0.05) -> DataFrame:
     medians = rated.groupBy("currency").agg(
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY fx_rate)").cast(RATE).alias("median_rate"))
     deviation = F.col("fx_rate").cast("double") / F.col("median_rate").cast("double") - F.lit(1.0)
-    exact_dev = F.col("fx_rate") / F.col("median_rate") - F.lit(1)
+    # |rate / median - 1| > tolerance, compared exactly on the decimals.
+    far = F.abs(F.col("fx_rate") - F.col("median_rate")) > (
+        F.lit(tolerance).cast("decimal(10,4)") * F.abs(F.col("median_rate")))
     return (rated.join(medians.where(F.col("median_rate") != 0), "currency", "inner")
-            .where(F.abs(exact_dev) > F.lit(tolerance).cast("decimal(10,4)"))
+            .where(far)
             .select("invoice_id", "currency", "fx_rate", "median_rate", deviation.alias("deviation")))
 
 
