@@ -28,8 +28,9 @@ from ledgerline.plans.invoice_dates import (
     invoice_organizations,
 )
 from ledgerline.operators import checks as C
-from ledgerline.schemas import DAILY_BALANCE, PREVIOUS_BALANCE, RATIO, TOTAL_BALANCE
+from ledgerline.schemas import DAILY_BALANCE, INVOICE_COLUMNS, PREVIOUS_BALANCE, RATIO, TOTAL_BALANCE
 from ledgerline.session import configure, fresh_location
+from ledgerline.sources import csv_export as csv
 from ledgerline.sources.tables import materialize, read_source
 
 AS_OF = dt.date(2021, 6, 30)
@@ -318,3 +319,40 @@ def invoice_amount_quantiles_by_status(spark, base_dir) -> DataFrame:
 def top_invoice_organizations_approx(spark, base_dir, share=0.01) -> DataFrame:
     (invoices,) = _tables(spark, base_dir, "invoices")
     return inv.heavy_organizations(invoices, share)
+
+
+# --- invoice CSV export files -------------------------------------------------------
+
+def _export_lines(spark, base_dir) -> DataFrame:
+    (lines,) = _tables(spark, base_dir, "invoice_export_lines")
+    return lines
+
+
+def invoice_csv_ingest(spark, base_dir, location=None) -> DataFrame:
+    """Load the export lines into typed invoices; store them and the quarantine."""
+    good, bad = csv.load_invoice_lines(_export_lines(spark, base_dir))
+    location = location or fresh_location(spark, "invoice_csv_ingest")
+    materialize(bad, f"{location}/quarantine")
+    return materialize(good, f"{location}/invoices")
+
+
+def invoice_csv_quarantine(spark, base_dir, location=None) -> DataFrame:
+    """Every export line that cannot be loaded, with where it came from and why."""
+    _, bad = csv.load_invoice_lines(_export_lines(spark, base_dir))
+    location = location or fresh_location(spark, "invoice_csv_quarantine")
+    return materialize(bad, location)
+
+
+def invoice_csv_export_chunks(spark, base_dir, max_bytes=csv.MAX_CHUNK_BYTES, location=None) -> DataFrame:
+    """Write the invoice table as bounded CSV chunk files; one row per file."""
+    (invoices,) = _tables(spark, base_dir, "invoices")
+    location = location or fresh_location(spark, "invoice_csv_export") + "/files"
+    return csv.export_csv_chunks(invoices, location, max_bytes)
+
+
+def invoice_export_upsert(spark, base_dir, location=None) -> DataFrame:
+    """Merge the good export lines into a current invoice table keyed by invoice id."""
+    classified = csv.classify_lines(_export_lines(spark, base_dir))
+    merged = csv.upsert(None, csv.good_invoices(classified, with_position=True))
+    location = location or fresh_location(spark, "invoices_current")
+    return materialize(merged.select(*INVOICE_COLUMNS, "file_name", "line_number"), location)
