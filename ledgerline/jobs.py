@@ -20,7 +20,7 @@ from ledgerline.plans import dimension as dim
 from ledgerline.plans import invoice_reports as inv
 from ledgerline.plans import quality
 from ledgerline.plans import reports
-from ledgerline.plans.daily_fact import SPINE_START, organization_daily, organization_days
+from ledgerline.plans.daily_fact import SPINE_START, organization_daily, organization_days, refresh_tail
 from ledgerline.plans.invoice_dates import (
     attach_dates,
     freeze_invoice_dates,
@@ -31,7 +31,7 @@ from ledgerline.operators import checks as C
 from ledgerline.schemas import DAILY_BALANCE, INVOICE_COLUMNS, PREVIOUS_BALANCE, RATIO, TOTAL_BALANCE
 from ledgerline.session import configure, fresh_location
 from ledgerline.sources import csv_export as csv
-from ledgerline.sources.tables import materialize, read_source
+from ledgerline.sources.tables import freeze, is_complete, materialize, read_model, read_source
 
 AS_OF = dt.date(2021, 6, 30)
 LOAD_TS = dt.datetime(2021, 7, 1, 0, 0, 0)
@@ -356,3 +356,48 @@ def invoice_export_upsert(spark, base_dir, location=None) -> DataFrame:
     merged = csv.upsert(None, csv.good_invoices(classified, with_position=True))
     location = location or fresh_location(spark, "invoices_current")
     return materialize(merged.select(*INVOICE_COLUMNS, "file_name", "line_number"), location)
+
+
+# --- refreshes --------------------------------------------------------------------
+
+def fact_incremental_refresh(spark, base_dir, previous_end=dt.date(2021, 5, 31), as_of=AS_OF,
+                             days_to_reload=4, stored_location=None, location=None) -> DataFrame:
+    """Refresh a stored fact to ``as_of``, recomputing only the last days.
+
+    ``stored_location`` holds the fact built for ``previous_end``; when it is
+    not given, that fact is built and stored first.
+    """
+    invoices, orgs, date_map = _tables(spark, base_dir, "invoices", "organizations", "map_invoice_dates")
+    if stored_location is None:
+        stored_location = fresh_location(spark, "f_organizations_daily_previous")
+        materialize(organization_daily(invoices, orgs, date_map, START, previous_end), stored_location)
+    stored = read_model(spark, stored_location)
+    refreshed = refresh_tail(stored, invoices, orgs, date_map, previous_end, as_of, days_to_reload, START)
+    return materialize(refreshed, location or fresh_location(spark, "f_organizations_daily"))
+
+
+def billing_refresh_end_to_end(spark, base_dir, as_of=AS_OF, load_ts=LOAD_TS, seed=SEED,
+                               run_id="manual__2021-07-01T00:00:00+00:00", location=None) -> DataFrame:
+    """Refresh every billing table in order, run the checks and alerts; resumable.
+
+    Tables go to ``<location>/<table>``.  A table whose write committed is
+    reused on a rerun, so a run stopped part way finishes the missing tables
+    and ends with the same contents.  Checks never block later steps.
+    """
+    invoices, orgs, date_map = _tables(spark, base_dir, "invoices", "organizations", "map_invoice_dates")
+    root = (location or fresh_location(spark, "billing_refresh")).rstrip("/")
+
+    def step(name: str, build) -> DataFrame:
+        path = f"{root}/{name}"
+        if not is_complete(spark, path):
+            materialize(build(), path)
+        return read_model(spark, path)
+
+    dimension = step("d_organizations", lambda: dim.organization_dimension(orgs, load_ts))
+    mapping = step("s_invoice_dates_mapping", lambda: invoice_dates(invoices, orgs, seed))
+    frozen = freeze(date_map, f"{root}/map_invoice_dates")
+    fact = step("f_organizations_daily",
+                lambda: organization_daily(invoices, dimension, frozen, START, as_of))
+    summary = step("check_summary", lambda: quality.run_checks(spark, dimension, mapping, fact))
+    step("alerts", lambda: C.alerts(summary, run_id))
+    return summary

@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import conditional_sum, period_ratio, round_cents, to_usd
@@ -37,6 +39,7 @@ from ledgerline.schemas import (
     REFUNDED,
     TOTAL_BALANCE,
     daily_col,
+    fact_columns,
     previous_col,
     total_col,
 )
@@ -110,42 +113,113 @@ def organization_days(organizations: DataFrame, start, as_of, partitions: int |
     return explode_days(ranges, "first_day", "last_day", "dt").select("organization_id", "dt")
 
 
-def organization_daily(invoices: DataFrame, organizations: DataFrame, date_map: DataFrame,
-                       start=SPINE_START, as_of=None, statuses: list[str] | None = None,
-                       partitions: int | None = None) -> DataFrame:
-    """Build the daily fact (``3S + 6`` columns) from raw tables.
+def daily_rows(invoices: DataFrame, organizations: DataFrame, date_map: DataFrame, statuses: list[str],
+               start, as_of, from_day=None, partitions: int | None = None) -> DataFrame:
+    """The dense grid with its daily status amounts and daily balance.
 
-    ``organizations`` may be the raw table or the dimension; only
-    ``organization_id`` and ``created_date`` are read.  ``date_map`` is the
-    frozen ``parent_invoice_id -> random_date`` map.  ``as_of`` defaults to
-    today.  ``partitions`` sets the number of organization partitions of the
-    grid (the session's shuffle partitions when omitted).
+    ``dt, organization_id, daily_<s>..., daily_simplified_balance_usd``,
+    hash-partitioned by organization_id.  With ``from_day`` only days on or
+    after it are produced (the tail that an incremental refresh recomputes).
     """
     spark = invoices.sparkSession
-    statuses = fact_statuses(invoices, statuses)
     names = [column_safe(s) for s in statuses]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
     dated = attach_dates(
         invoices.select("parent_invoice_id", "organization_id", "status", "amount", "fx_rate"),
         date_map.select("parent_invoice_id", "random_date"))
+    if from_day is not None:
+        lower = as_date(from_day)
+        dated = dated.where(F.col("random_date") >= lower)
     daily = daily_status_sums(dated, statuses).repartition(n, "organization_id")
     grid = organization_days(organizations, start, as_of, n)
-
+    if from_day is not None:
+        grid = grid.where(F.col("dt") >= as_date(from_day))
     joined = grid.join(daily, ["organization_id", "dt"], "left")
     filled = [F.when(F.col(_MARK).isNull(), F.lit(0).cast("decimal(18,2)"))
                .otherwise(F.col(daily_col(s))).alias(daily_col(s)) for s in names]
-    base = joined.select("dt", "organization_id", *filled).withColumn(
+    return joined.select("dt", "organization_id", *filled).withColumn(
         DAILY_BALANCE, (F.col(daily_col(PAID)) - F.col(daily_col(REFUNDED))).cast("decimal(18,2)"))
 
+
+def _continued(running: Column, base: Column) -> Column:
+    """A running sum carried on from a stored total (NULL only if both are NULL)."""
+    return (F.when(running.isNull() & base.isNull(), F.lit(None))
+             .otherwise(F.coalesce(base, F.lit(0)) + F.coalesce(running, F.lit(0)))).cast("decimal(18,2)")
+
+
+def with_running_totals(daily: DataFrame, names: list[str], base: DataFrame | None = None) -> DataFrame:
+    """Add the running and previous-day totals, balances and the ratio.
+
+    ``base`` optionally carries, per organization_id, the stored totals
+    (``total_<s>_amount_usd``) of the day before ``daily`` starts; the sums
+    then continue from them and the first previous total is the stored one.
+    All 2S window columns are built in one select over one window.
+    """
     keys, order = ["organization_id"], ["dt"]
     running = []
     for s in names:
         running.append(running_sum(daily_col(s), keys, order).alias(total_col(s)))
         running.append(running_sum(daily_col(s), keys, order, previous=True).alias(previous_col(s)))
-    with_totals = base.select(*base.columns, *running)
+    with_totals = daily.select(*daily.columns, *running)
+    if base is not None:
+        b = base.select(F.col("organization_id").alias("__base_org"),
+                        *[F.col(total_col(s)).alias(f"__base_{s}") for s in names], F.lit(True).alias("__based"))
+        joined = with_totals.join(b, with_totals["organization_id"].eqNullSafe(b["__base_org"]), "left")
+        first = F.row_number().over(Window.partitionBy("organization_id").orderBy("dt")) == 1
+        cont = {}
+        for s in names:
+            base_total = F.col(f"__base_{s}")
+            cont[total_col(s)] = _continued(F.col(total_col(s)), base_total)
+            cont[previous_col(s)] = F.when(first & F.col("__based").isNotNull(), base_total).otherwise(
+                _continued(F.col(previous_col(s)), base_total))
+        with_totals = joined.withColumns(cont).select(*with_totals.columns)
     balances = with_totals.withColumns({
         TOTAL_BALANCE: (F.col(total_col(PAID)) - F.col(total_col(REFUNDED))).cast("decimal(18,2)"),
         PREVIOUS_BALANCE: (F.col(previous_col(PAID)) - F.col(previous_col(REFUNDED))).cast("decimal(18,2)"),
     })
     return balances.withColumn(RATIO, period_ratio(TOTAL_BALANCE, PREVIOUS_BALANCE))
+
+
+def organization_daily(invoices: DataFrame, organizations: DataFrame, date_map: DataFrame,
+                       start=SPINE_START, as_of=None, statuses: list[str] | None = None,
+                       partitions: int | None = None) -> DataFrame:
+    """Build the daily fact (``3S + 6`` columns) from raw tables.
+
+    ``organizations`` may be the raw table or the dimension; only
+    ``organization_id`` and ``created_date`` are read.  ``date_map`` is the
+    frozen ``parent_invoice_id -> random_date`` map.  ``as_of`` defaults to
+    today.  ``partitions`` sets the number of organization partitions of the
+    grid (the session's shuffle partitions when omitted).
+    """
+    statuses = fact_statuses(invoices, statuses)
+    daily = daily_rows(invoices, organizations, date_map, statuses, start, as_of, partitions=partitions)
+    return with_running_totals(daily, [column_safe(s) for s in statuses])
+
+
+def refresh_tail(stored: DataFrame, invoices: DataFrame, organizations: DataFrame, date_map: DataFrame,
+                 previous_end, as_of, days_to_reload: int = 4, start=SPINE_START,
+                 partitions: int | None = None) -> DataFrame:
+    """Bring a stored fact built for ``previous_end`` up to ``as_of``.
+
+    Rows before ``previous_end - (days_to_reload - 1)`` are kept as stored;
+    later days are recomputed from the current inputs, with running totals
+    continued from each organization's last kept row.  Statuses that appear
+    since the stored build get columns that are 0 on the kept rows.
+    """
+    end = previous_end if isinstance(previous_end, _dt.date) else _dt.date.fromisoformat(str(previous_end))
+    cut = end - _dt.timedelta(days=days_to_reload - 1)
+    stored_names = [c[len("daily_"):-len("_amount_usd")] for c in stored.columns
+                    if c.startswith("daily_") and c.endswith("_amount_usd")]
+    statuses = sorted(set(fact_statuses(invoices)) | set(stored_names))
+    names = [column_safe(s) for s in statuses]
+    kept = stored.where(F.col("dt") < F.lit(cut))
+    zero = F.lit(0).cast("decimal(18,2)")
+    for s in names:
+        if s not in stored_names:
+            kept = kept.withColumns({daily_col(s): zero, total_col(s): zero, previous_col(s): zero})
+    base = kept.where(F.col("dt") == F.lit(cut - _dt.timedelta(days=1)))
+    tail = daily_rows(invoices, organizations, date_map, statuses, start, as_of, from_day=cut,
+                      partitions=partitions)
+    recomputed = with_running_totals(tail, names, base)
+    cols = fact_columns(names)
+    return kept.select(*cols).unionByName(recomputed.select(*cols))

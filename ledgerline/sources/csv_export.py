@@ -65,9 +65,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                .when(F.size("__fields") != len(INVOICE_COLUMNS), F.lit("field_count"))
                .when(~numbers_ok, F.lit("bad_number"))
                .when(~text_ok, F.lit("bad_text")))
-    typed = [F.when(reason.isNull() & (_field(index[f.name]) != ""), _field(index[f.name]))
+    # The reason is computed once, then the typed columns refer to it.
+    judged = with_fields.select("file_name", "line_number", "line", "__fields", reason.alias("reason"))
+    typed = [F.when(F.col("reason").isNull() & (_field(index[f.name]) != ""), _field(index[f.name]))
               .cast(f.dataType).alias(f.name) for f in INVOICES.fields]
-    return with_fields.select("file_name", "line_number", "line", reason.alias("reason"), *typed)
+    return judged.select("file_name", "line_number", "line", "reason", *typed)
 
 
 def good_invoices(classified: DataFrame, with_position: bool = False) -> DataFrame:
