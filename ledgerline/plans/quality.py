@@ -10,6 +10,12 @@ from ledgerline.operators.keys import earliest_per_key
 from ledgerline.plans.reports import balance_jumps
 
 RATIO_CHECK = "check_daily_ratio_above_50pct"
+
+
+def result_order() -> list:
+    """Which recorded row stands for a check that ran more than once in a run."""
+    return [F.col("completed_at").asc_nulls_last(), F.col("failures").desc_nulls_last(),
+            F.col("compiled_code").asc_nulls_last(), F.col("execution_time").asc_nulls_last()]
 ALERT_TAG = "slack_test"
 
 
@@ -49,11 +55,11 @@ def recorded_alerts(run_results: DataFrame, tag: str = ALERT_TAG) -> DataFrame:
     """Alerts from recorded check results: one per run and tagged check with failures.
 
     A check recorded twice in a run is judged by its earliest row (larger
-    failure count on a tie); error rows (NULL failures) never alert.
+    failure count on a tie, then the compiled query and the execution time
+    in ascending order, so the choice is deterministic); error rows (NULL
+    failures) never alert.
     """
-    chosen = earliest_per_key(
-        run_results, ["run_id", "unique_id"],
-        [F.col("completed_at").asc_nulls_last(), F.col("failures").desc_nulls_last()])
+    chosen = earliest_per_key(run_results, ["run_id", "unique_id"], result_order())
     return (chosen.where(F.array_contains("tags", tag) & (F.col("failures") > 0))
             .select("run_id", F.regexp_extract("unique_id", r"([^.]*)$", 1).alias("check_name"),
                     "failures", "compiled_code"))

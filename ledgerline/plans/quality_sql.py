@@ -38,7 +38,8 @@ WHERE list_contains(tags, 'slack_test') AND failures > 0"""
 RECORDED_ALERTS_SQL = """
 SELECT run_id, regexp_extract(unique_id, '([^.]*)$', 1) AS check_name, failures, compiled_code
 FROM (SELECT *, row_number() OVER (PARTITION BY run_id, unique_id
-                                   ORDER BY completed_at ASC NULLS LAST, failures DESC NULLS LAST) AS rn
+                                   ORDER BY completed_at ASC NULLS LAST, failures DESC NULLS LAST,
+                                            compiled_code ASC NULLS LAST, execution_time ASC NULLS LAST) AS rn
       FROM run_results)
 WHERE rn = 1 AND list_contains(tags, 'slack_test') AND failures > 0"""
 

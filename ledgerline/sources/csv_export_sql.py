@@ -46,3 +46,6 @@ SELECT * EXCLUDE (rn) FROM (
            row_number() OVER (PARTITION BY invoice_id ORDER BY file_name DESC, line_number DESC) AS rn
     FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NULL)
 WHERE rn = 1 AND invoice_id IS NOT NULL"""
+
+POSITIONED_INVOICES_SQL = f"""
+SELECT file_name, line_number, {_TYPED} FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NULL"""
