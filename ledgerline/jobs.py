@@ -16,6 +16,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators.graph import clusters, connected_components
+from ledgerline.plans import anomalies
 from ledgerline.plans import dimension as dim
 from ledgerline.plans import invoice_reports as inv
 from ledgerline.plans import quality
@@ -401,3 +403,17 @@ def billing_refresh_end_to_end(spark, base_dir, as_of=AS_OF, load_ts=LOAD_TS, se
     summary = step("check_summary", lambda: quality.run_checks(spark, dimension, mapping, fact))
     step("alerts", lambda: C.alerts(summary, run_id))
     return summary
+
+
+# --- graph and scoring ------------------------------------------------------------
+
+def organization_clusters_by_shared_parents(spark, base_dir) -> DataFrame:
+    """Organizations linked through shared parent invoices, directly or transitively."""
+    (invoices,) = _tables(spark, base_dir, "invoices")
+    components = connected_components(invoices, "parent_invoice_id", "organization_id")
+    return clusters(components, "organization_id")
+
+
+def balance_anomaly_scores(spark, base_dir, as_of=AS_OF) -> DataFrame:
+    """Score each organization-day balance change against the organization's history."""
+    return anomalies.balance_anomaly_scores(_fact(spark, base_dir, START, as_of))

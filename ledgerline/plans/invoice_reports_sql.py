@@ -113,3 +113,15 @@ HEAVY_ORGANIZATIONS_SQL = """
 SELECT organization_id, count(*) AS invoices FROM invoices WHERE organization_id IS NOT NULL
 GROUP BY organization_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM invoices WHERE organization_id IS NOT NULL)"""
+
+# Connected components by reachability over organization pairs that share a parent.
+SHARED_PARENT_CLUSTERS_SQL = """
+WITH RECURSIVE pairs AS (
+    SELECT DISTINCT parent_invoice_id AS p, organization_id AS o FROM invoices
+    WHERE parent_invoice_id IS NOT NULL AND organization_id IS NOT NULL),
+edges AS (SELECT DISTINCT a.o AS src, b.o AS dst FROM pairs a JOIN pairs b ON a.p = b.p WHERE a.o <> b.o),
+reach(src, dst) AS (
+    SELECT DISTINCT src, src FROM edges
+    UNION
+    SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src)
+SELECT src AS organization_id, min(dst) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY src"""
