@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.graph import clusters, connected_components
-from ledgerline.plans import anomalies
+from ledgerline.plans import anomalies, risk_model
 from ledgerline.plans import dimension as dim
 from ledgerline.plans import invoice_reports as inv
 from ledgerline.plans import quality
@@ -417,3 +417,9 @@ def organization_clusters_by_shared_parents(spark, base_dir) -> DataFrame:
 def balance_anomaly_scores(spark, base_dir, as_of=AS_OF) -> DataFrame:
     """Score each organization-day balance change against the organization's history."""
     return anomalies.balance_anomaly_scores(_fact(spark, base_dir, START, as_of))
+
+
+def invoice_failure_risk_model(spark, base_dir) -> DataFrame:
+    """Held-out invoices scored with a learned chance of ending failed."""
+    (invoices,) = _tables(spark, base_dir, "invoices")
+    return risk_model.failure_risk(invoices)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline import jobs
 from ledgerline.functions import day_offset
 from ledgerline.operators.graph import clusters, connected_components
+from ledgerline.plans import risk_model
 from ledgerline.plans.daily_fact import organization_daily
 from ledgerline.sources import csv_export as csv
 from ledgerline.sources.tables import freeze, is_complete, read_source
@@ -120,3 +121,17 @@ def test_end_to_end_resumes(spark, small):
     os.remove(f"{where}/check_summary/_SUCCESS")
     again = rows()
     assert first == again and len(first) == 7
+
+
+def test_risk_model_beats_base_rate_on_held_out(spark, data_dir):
+    scored = jobs.invoice_failure_risk_model(spark, os.path.join(data_dir, "sf0.01"))
+    result = risk_model.log_loss(scored).collect()[0]
+    assert result.held_out > 0
+    assert result.model_log_loss < result.base_rate_log_loss
+
+
+def test_anomaly_scores_use_only_earlier_days(spark, small):
+    scores = jobs.balance_anomaly_scores(spark, small)
+    first_days = scores.where("history_days = 0")
+    assert first_days.where("history_mean IS NOT NULL OR is_anomaly").count() == 0
+    assert scores.where("organization_id IS NULL").count() == 0
