@@ -1,13 +1,12 @@
-"""Connected components of a bipartite membership graph, as iterated joins.
-
-Items (organizations) are linked when they share a group (a parent
-invoice).  Every item starts with its own id as label; each round a group
-takes the least label of its items and every item the least label of its
-groups.  Labels only fall, so the rounds stop when none changes; the number
-of rounds grows with the component diameter, not with the data.  Each round
-is two joins and two grouped minimums, partially aggregated before the
-shuffle, and its labels are checkpointed to the shared checkpoint folder so
-the lineage stays short and a lost executor only costs the current round.
+"""Connected components by joins, for links of any number and shape.
+
+The links are rewritten until each component is a star around its least node.
+One round lets every node hand its larger neighbours, then its smaller ones,
+to the least node it knows.  This shortens paths by a factor each round, so a
+long chain needs few rounds, and no round holds a node's neighbours together:
+minimums are aggregated before the shuffle and joined back.  Every round is
+checkpointed to the shared folder, which keeps the lineage short and lets a
+lost executor cost one round only.
 """
 
 from __future__ import annotations
@@ -18,30 +17,47 @@ from pyspark.sql import functions as F
 from ledgerline.session import checkpoint_root
 
 
-def connected_components(pairs: DataFrame, group: str, item: str, max_rounds: int = 100) -> DataFrame:
-    """``item, component``: the least item id reachable through shared groups.
+def _to_least(links: DataFrame) -> DataFrame:
+    """``u, v, m``: each link with the least neighbour of ``u``."""
+    return links.join(links.groupBy("u").agg(F.min("v").alias("m")), "u")
+
+
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``node, component`` for every node that a link joins to another.
+
+    ``component`` is the least node reachable.  NULLs, self-links, repeated
+    links and their direction do not matter.
+    """
+    checkpoint_root(links.sparkSession)
+    # Links point from the larger node to the smaller.
+    links = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct().checkpoint())
+    before = None
+    while True:
+        digest = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if digest == before:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        before = digest
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = F.least("u", "m")
+        links = _to_least(both).where("v > u").select(F.col("v").alias("u"), least.alias("v")).distinct()
+        near = _to_least(links)
+        links = (near.select("u", F.col("m").alias("v")).unionByName(
+                 near.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))).distinct().checkpoint())
+
+
+def connected_components(pairs: DataFrame, group: str, item: str) -> DataFrame:
+    """``item, component``: the least item reachable through shared groups.
 
-    ``pairs`` holds (group, item) memberships; NULLs are ignored.  Items
-    that share no group with another item form their own component.
+    ``pairs`` holds (group, item) memberships; NULLs are ignored.  Items that
+    share no group with another item form their own component.
     """
-    checkpoint_root(pairs.sparkSession)
-    links = (pairs.where(F.col(group).isNotNull() & F.col(item).isNotNull())
-             .select(F.col(group).alias("g"), F.col(item).alias("i")).distinct())
-    # Only groups joining two or more items carry a link.
-    links = links.join(links.groupBy("g").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "g", "left_semi")
-    links = links.checkpoint()
-    labels = links.select("i").distinct().withColumn("label", F.col("i")).checkpoint()
-    for _ in range(max_rounds):
-        group_labels = links.join(labels, "i").groupBy("g").agg(F.min("label").alias("label"))
-        proposed = links.join(group_labels, "g").groupBy("i").agg(F.min("label").alias("proposed"))
-        updated = (labels.join(proposed, "i", "left")
-                   .select("i", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        labels = updated.select("i", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            return labels.select(F.col("i").alias(item), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    known = pairs.where(F.col(group).isNotNull() & F.col(item).isNotNull()).select(F.col(group).alias("g"), F.col(item).alias("i"))
+    links = known.join(known.groupBy("g").agg(F.min("i").alias("hub")), "g").select("i", "hub")
+    found = linked_components(links, "i", "hub")
+    return (known.select("i").distinct().join(found, F.col("i") == F.col("node"), "left")
+            .select(F.col("i").alias(item), F.coalesce("component", "i").alias("component")))
 
 
 def clusters(components: DataFrame, item: str) -> DataFrame:
