@@ -1,11 +1,9 @@
 """Remove lines that many documents share, such as menus and legal notices.
 
-Two Bloom filters of fixed size hold the keys that some document has and those
-that a second document has too.  Every task fills its own pair; merging two
-pairs also marks what both have seen once as seen twice.  Only lines in the
-second filter can repeat, so only their digests are shuffled, counted exactly
-and, where the first document keeps its line, compared for the first one.
-A fuller filter lets more lines through to the exact count, which decides alone.
+Two Bloom filters hold the keys that some document has and those that a second
+document has too.  Only lines in the second filter can repeat, so only their
+digests are shuffled, counted exactly and, where the first document keeps its
+line, compared for the first one.
 """
 
 from __future__ import annotations
@@ -19,11 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.textbatch import ASCII_LOWER, BLANKS, map_texts, mix, slices, span_hashes, utf8
+from ledgerline.llm.bloom import BITS, admits, fill_filter
+from ledgerline.llm.textbatch import ASCII_LOWER, BLANKS, map_texts, slices, span_hashes, utf8
 
-FILTER_BITS = 1 << 27
-PROBES = 3
-CHUNK = 1 << 13  # bytes of a filter that travel as one row
 STRIPPED = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -51,63 +47,24 @@ def once_per_document(numbers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return order[new]
 
 
-def probes(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The filter positions of each hash, one column per probe."""
-    step = mix(hashes) | np.uint64(1)
-    return np.stack([(hashes + np.uint64(k) * step) % np.uint64(bits) for k in range(PROBES)], 1)
+def document_keys(texts: pa.Array) -> np.ndarray:
+    """The hash of each line that a document holds, once per document."""
+    _, _, _, numbers, hashes = line_keys(texts)
+    return hashes[once_per_document(numbers, hashes)]
 
 
-def _fill(bits: int):
+def repeated_filter(docs: DataFrame, text: str, bits: int) -> np.ndarray:
+    """The filter of line keys that two or more documents may have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
         for part in slices(batches, "text"):
-            _, _, _, numbers, hashes = line_keys(part["text"])
-            hashes, counts = np.unique(hashes[once_per_document(numbers, hashes)], return_counts=True)
-            at = probes(hashes, bits)
-            twice[at[(counts > 1) | once[at].all(1)]] = True
-            once[at] = True
-        yield from _chunks(np.packbits(once), np.packbits(twice))
-    return run
-
-
-def _chunks(once: np.ndarray, twice: np.ndarray) -> Iterator[pa.RecordBatch]:
-    used = np.flatnonzero(once.reshape(-1, CHUNK).any(1))
-    for some in np.array_split(used, len(used) // 256 + 1):
-        yield pa.RecordBatch.from_arrays([
-            pa.array(some, pa.int32()),
-            pa.array([once[k * CHUNK:(k + 1) * CHUNK].tobytes() for k in some], pa.binary()),
-            pa.array([twice[k * CHUNK:(k + 1) * CHUNK].tobytes() for k in some], pa.binary())],
-            ["chunk", "once", "twice"])
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged: dict[int, list[np.ndarray]] = {}
-    for batch in batches:
-        for chunk, *pair in zip(*(batch[k].to_pylist() for k in ("chunk", "once", "twice"))):
-            once, twice = (np.frombuffer(b, np.uint8) for b in pair)
-            seen = merged.setdefault(chunk, [np.zeros(CHUNK, np.uint8), np.zeros(CHUNK, np.uint8)])
-            seen[1] = seen[1] | twice | (seen[0] & once)
-            seen[0] = seen[0] | once
-    yield pa.RecordBatch.from_arrays([
-        pa.array(list(merged), pa.int32()), pa.array([v[1].tobytes() for v in merged.values()], pa.binary())],
-        ["chunk", "twice"])
-
-
-def repeated_filter(docs: DataFrame, text: str, bits: int = FILTER_BITS) -> np.ndarray:
-    """The packed filter of line keys that two or more documents may have."""
-    pairs = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(
-        _fill(bits), "chunk int, once binary, twice binary")
-    merged = pairs.repartition("chunk").mapInArrow(_merge, "chunk int, twice binary")
-    found = np.zeros(bits // 8, np.uint8)
-    for chunk, twice in merged.toLocalIterator():
-        found[chunk * CHUNK:(chunk + 1) * CHUNK] = np.frombuffer(twice, np.uint8)
-    return found
+            yield pa.RecordBatch.from_arrays([pa.array(document_keys(part["text"]).view(np.int64))], ["hash"])
+
+    return fill_filter(docs.select(F.col(text).cast("string").alias("text")).mapInArrow(run, "hash long"), True, bits)
 
 
 def _suspects(found: np.ndarray, texts: pa.Array) -> list[pa.Array]:
     data, starts, ends, numbers, hashes = line_keys(texts)
-    at = probes(hashes, len(found) * 8)
-    maybe = np.flatnonzero(((found[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1).all(1))
+    maybe = np.flatnonzero(admits(found, hashes))
     maybe = maybe[once_per_document(numbers[maybe], hashes[maybe])]
     raw = data.tobytes()
     digests: list[list[bytes]] = [[] for _ in range(len(texts))]
@@ -122,7 +79,7 @@ def _digest(line):
 
 
 def drop_shared_lines(docs: DataFrame, order: str = "doc_id", text: str = "text", min_documents: int = 2,
-                      keep_first: bool = True, filter_bits: int = FILTER_BITS) -> DataFrame:
+                      keep_first: bool = True, filter_bits: int = BITS) -> DataFrame:
     """The documents, with ``n_lines``, ``n_dropped`` and ``kept_text`` in a struct ``lines``.
 
     Lines count as equal when they match after stripping blanks at both ends
