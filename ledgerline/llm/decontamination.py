@@ -187,7 +187,7 @@ def remove_hits(docs: DataFrame, items: DataFrame, max_coverage: float = 0.5, te
     # Between one span's end and the next one's start the text stays.
     stays = F.concat(F.array(F.lit(0).cast("long")), "spans", F.array(F.octet_length(old).cast("long")))
     raw = old.cast("binary")
-    pieces = F.transform(F.sequence(F.lit(0), F.size("spans") / 2), lambda i: F.decode(F.substring(
+    pieces = F.transform(F.sequence(F.lit(0), (F.size("spans") / 2).cast("int")), lambda i: F.decode(F.substring(
         raw, (F.get(stays, (2 * i).cast("int")) + 1).cast("int"),
         (F.get(stays, (2 * i + 1).cast("int")) - F.get(stays, (2 * i).cast("int"))).cast("int")), "UTF-8"))
     cut = F.when(F.size("spans") > 0, F.concat_ws("", pieces)).otherwise(old)
