@@ -33,8 +33,13 @@ def admits(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return ((found[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1).all(1)
 
 
+def _add(found: np.ndarray, hashes: np.ndarray) -> None:
+    at = probes(hashes, len(found) * 8).ravel()
+    np.bitwise_or.at(found, (at >> np.uint64(3)).astype(np.int64), np.uint8(128) >> (at & np.uint64(7)).astype(np.uint8))
+
+
 def _pieces(once: np.ndarray, twice: np.ndarray) -> Iterator[pa.RecordBatch]:
-    once, twice = np.packbits(once).reshape(-1, PIECE), np.packbits(twice).reshape(-1, PIECE)
+    once, twice = once.reshape(-1, PIECE), twice.reshape(-1, PIECE)
     used = np.flatnonzero(once.any(1))
     for some in np.array_split(used, len(used) // 1024 + 1):
         yield pa.RecordBatch.from_arrays([
@@ -57,12 +62,11 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fill_filter(hashes: DataFrame, repeated: bool, bits: int = BITS) -> np.ndarray:
     """The packed filter of the only column's hashes, or of those that come twice."""
     def run(batches):
-        once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
+        once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         for batch in batches:
             own, counts = np.unique(batch[0].to_numpy(zero_copy_only=False).view(np.uint64), return_counts=True)
-            at = probes(own, bits)
-            twice[at[(counts > 1) | once[at].all(1)]] = True
-            once[at] = True
+            _add(twice, own[(counts > 1) | admits(once, own)])
+            _add(once, own)
         yield from _pieces(once, twice)
 
     schema = "piece int, once binary, twice binary"
