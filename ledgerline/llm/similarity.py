@@ -30,6 +30,10 @@ from ledgerline.operators.graph import linked_components
 from ledgerline.session import checkpoint_root
 
 COUNTERS = 1 << 20
+SLICE = 1 << 19
+# A shingle's hash has 52 bits, which leaves 12 to sort the up to 4,096 texts of a slice apart.
+HASH_BITS = np.uint64(52)
+HASH = np.uint64(2**52 - 1)
 SECOND = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -51,12 +55,15 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         later = np.zeros(len(hashes), np.uint64)
         later[:len(hashes) - step] = hashes[step:]
         value = mix(value * SECOND + np.where(left > step, later, np.uint64(step)))
-    numbers, value = numbers[begins], value[begins]
-    order = np.lexsort((value, numbers))
-    numbers, value = numbers[order], value[order]
-    new = np.ones(len(value), bool)
-    new[1:] = (value[1:] != value[:-1]) | (numbers[1:] != numbers[:-1])
-    return numbers[new], value[new]
+    return sorted_apart(numbers[begins], value[begins] & HASH, unique=True)
+
+
+def sorted_apart(numbers: np.ndarray, value: np.ndarray, unique: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Sort by text number, then by hash."""
+    both = np.sort(numbers.astype(np.uint64) << HASH_BITS | value)
+    if unique and len(both):
+        both = both[np.append(True, both[1:] != both[:-1])]
+    return (both >> HASH_BITS).astype(np.int64), both & HASH
 
 
 def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -65,7 +72,7 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             _, value = shingle_sets(part["text"], width)
             counts += np.bincount((value % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         yield batch(enumerate(counts.reshape(pieces, -1)))
@@ -95,24 +102,52 @@ def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _describe(docs: DataFrame, counts, width: int, percent: int) -> DataFrame:
-    """Per document the size of its set, a fingerprint of it and its rarest shingles."""
+def _describe(docs: DataFrame, width: int) -> DataFrame:
+    """Per document the size of its set and a fingerprint of it in two halves."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = np.ceil(np.log2(counts.value + 1.0) * 2).astype(np.int8)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             numbers, value = shingle_sets(part["text"], width)
-            n = np.bincount(numbers, minlength=part.num_rows)
-            starts = np.cumsum(n) - n
+            bounds = np.searchsorted(numbers, np.arange(part.num_rows + 1))
             sums = [np.append(np.uint64(0), np.cumsum(mix(value ^ salt))) for salt in (np.uint64(1), SECOND)]
-            keys = [s[starts + n] - s[starts] for s in sums]
-            order = np.lexsort((value, rank[(value % np.uint64(COUNTERS)).astype(np.int64)], numbers))
-            taken = np.where(n > 0, n + (-percent * n) // 100 + 1, 0)  # all but the shingles a match may lack, and one
-            first = np.arange(len(value)) - starts[numbers] < taken[numbers]
-            yield pa.RecordBatch.from_arrays(
-                [part["id"], part["text_hash"], pa.array(n, pa.int64()), *[pa.array(k.view(np.int64)) for k in keys],
-                 _lists(np.append(0, np.cumsum(taken)), value[order][first])], ["id", "text_hash", "n", "key1", "key2", "rare"])
+            keys = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
+            yield pa.RecordBatch.from_arrays([part["id"], part["text_hash"], *map(pa.array, (np.diff(bounds), *keys))],
+                                             ["id", "text_hash", "n", "key1", "key2"])
+
+    return docs.mapInArrow(run, "id long, text_hash long, n long, key1 long, key2 long")
+
+
+def _selected(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Slices of the texts whose ids the filter admits."""
+    for batch in batches:
+        some = batch.filter(pa.array(admits(wanted, batch["hash"].to_numpy().view(np.uint64))))
+        yield from slices([some], "text", SLICE)
+
+
+def _rare_shingles(docs: DataFrame, ids: DataFrame, counts, width: int, percent: int) -> DataFrame:
+    """The first shingles of each document in ``ids``, by a common order that puts rare ones first.
+
+    They are all but those that a match may lack, and one.
+    """
+    wanted = _id_filter(ids)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank = np.ceil(np.log2(counts.value + 1.0) * 2).astype(np.uint64) << np.uint64(44)
+        for part in _selected(batches, wanted.value):
+            numbers, value = shingle_sets(part["text"], width)
+            numbers, value = sorted_apart(numbers, rank[(value % np.uint64(COUNTERS)).astype(np.int64)] | value >> np.uint64(8))
+            bounds = np.searchsorted(numbers, np.arange(part.num_rows + 1))
+            n = np.diff(bounds)
+            place = np.arange(len(value)) - bounds[numbers]
+            some = place < (n + (-percent * n) // 100 + 1)[numbers]
+            numbers = numbers[some]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (value[some].view(np.int64), part["id"].to_numpy()[numbers],
+                                                                    n[numbers], place[some])], ["shingle", "id", "n", "place"])
+
+    return docs.mapInArrow(run, "shingle long, id long, n long, place long")
 
-    return docs.mapInArrow(run, "id long, text_hash long, n long, key1 long, key2 long, rare array<long>")
+
+def _id_filter(ids: DataFrame):
+    return ids.sparkSession.sparkContext.broadcast(fill_filter(ids.select(F.xxhash64("id").alias("hash")), False))
 
 
 def _merge_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,20 +158,20 @@ def _merge_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     names = ["shingle", "id", "n", "place"]
     held = [np.zeros(0, np.int64)] * 4
-    before, hub = None, (0, 0)  # the list of the row before the held one, and its hub
+    before, hub = None, (0, 0, 0)  # the list of the row before the held one, and its hub
 
     def members(rows: list[np.ndarray], upto: int) -> pa.RecordBatch:
         nonlocal before, hub
-        lists, ids, sizes, _ = rows
+        lists = rows[0]
         same = lists[1:] == lists[:-1]
         goes_on = np.append(before is not None and before == lists[0], same)
         head = np.maximum.accumulate(np.where(goes_on, 0, np.arange(len(lists))))
         old = (head == 0) & goes_on[0]
-        hubs, hub_sizes = np.where(old, hub[0], ids[head]), np.where(old, hub[1], sizes[head])
+        hubs = [np.where(old, h, c[head]) for h, c in zip(hub, rows[1:])]
         some = np.flatnonzero((goes_on | np.append(same, False))[:upto])
         if upto:
-            before, hub = lists[upto - 1], (hubs[upto - 1], hub_sizes[upto - 1])
-        return pa.RecordBatch.from_arrays([pa.array(c[some]) for c in (*rows, hubs, hub_sizes)], [*names, "hub", "hub_n"])
+            before, hub = lists[upto - 1], tuple(h[upto - 1] for h in hubs)
+        return pa.RecordBatch.from_arrays([pa.array(c[some]) for c in (*rows, *hubs)], [*names, "hub", "hub_n", "hub_place"])
 
     for batch in batches:
         if batch.num_rows:
@@ -169,8 +204,11 @@ def _links_between(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the limit."""
+    pairs = pairs.checkpoint()
+    sets = _whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), width).checkpoint()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
@@ -190,18 +228,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _whole_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """The sorted shingles of the documents in ``ids``; texts are read again, not shuffled."""
-    wanted = docs.sparkSession.sparkContext.broadcast(fill_filter(ids.select(F.xxhash64("id").alias("hash")), False))
+    wanted = _id_filter(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            some = batch.filter(pa.array(admits(wanted.value, batch["hash"].to_numpy().view(np.uint64))))
-            for part in slices([some], "text"):
-                numbers, value = shingle_sets(part["text"], width)
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"], _lists(np.searchsorted(numbers, np.arange(part.num_rows + 1)), value)], ["id", "shingles"])
+        for part in _selected(batches, wanted.value):
+            numbers, value = shingle_sets(part["text"], width)
+            yield pa.RecordBatch.from_arrays(
+                [part["id"], _lists(np.searchsorted(numbers, np.arange(part.num_rows + 1)), value)], ["id", "shingles"])
 
-    read = docs.select("id", F.xxhash64("id").alias("hash"), "text").where("id is not null").mapInArrow(run, "id long, shingles array<long>")
-    return read.join(ids, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    return docs.mapInArrow(run, "id long, shingles array<long>")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -216,29 +251,30 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     checkpoint_root(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    docs = docs.withColumns({"text_hash": F.xxhash64("text"), "hash": F.xxhash64("id")})
     counts = context.broadcast(shingle_counts(docs, width))
-    described = _describe(docs, counts, width, percent).checkpoint()
+    described = _describe(docs, width).checkpoint()
     same = ["key1", "key2", "n"]
-    classes = described.where("n > 0 and id is not null").groupBy(*same).agg(F.min(F.struct("id", "rare")).alias("least"))
-    classes = classes.select(*same, "least.*")
-
-    lists = (classes.select("id", "n", F.posexplode("rare").alias("place", "shingle"))
-             .select("shingle", "id", "n", F.col("place").cast("long").alias("place"),
-                     F.xxhash64("id", F.pmod("shingle", F.lit(3))).alias("draw"))
-             .repartition("shingle").sortWithinPartitions("shingle", "draw").drop("draw")
-             .mapInArrow(_merge_lists, "shingle long, id long, n long, place long, hub long, hub_n long").checkpoint())
-    sets = _whole_sets(docs, lists.select("id").distinct(), width)
-    first = (lists.where(_could_match(F.col("n"), F.col("hub_n"), percent) & (F.col("id") != F.col("hub")))
+    classes = described.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("id")).checkpoint()
+
+    named = docs.where("id is not null")
+    lists = (_rare_shingles(named, classes, counts, width, percent)
+             .repartition("shingle").withColumn("draw", F.xxhash64("id", F.pmod("shingle", F.lit(3))))
+             .sortWithinPartitions("shingle", "draw").drop("draw")
+             .mapInArrow(_merge_lists, "shingle long, id long, n long, place long, hub long, hub_n long, hub_place long").checkpoint())
+    n, hub_n = F.col("n"), F.col("hub_n")
+    need = F.ceil(percent * (n + hub_n) / (100 + percent) - 1e-9)
+    first = (lists.where(_could_match(n, hub_n, percent) & (F.col("id") != F.col("hub"))
+                         & (F.least(n - F.col("place"), hub_n - F.col("hub_place")) >= need))
              .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-    links = _verified(first, sets, percent)
+    links = _verified(first, named, width, percent)
 
     found = linked_components(links, "a", "b")
     placed = (lists.select("shingle", "id", "n", "place").join(found, F.col("id") == F.col("node"), "left")
               .withColumn("component", F.coalesce("component", "id")).drop("node"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     between = map_groups(placed.join(mixed, "shingle", "left_semi"), ["shingle"], _links_between(percent), "a long, b long")
-    links = links.unionByName(_verified(between.distinct().join(first, ["a", "b"], "left_anti"), sets, percent))
+    links = links.unionByName(_verified(between.distinct(), named, width, percent))
 
     found = linked_components(links, "a", "b")
     component = F.coalesce("component", "least")

@@ -37,8 +37,9 @@ def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
 BLANKS = byte_class((0x20, 0x20), (0x09, 0x0D))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows holding about ``limit`` bytes of text."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES,
+           rows: int = 4096) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of up to ``rows`` rows holding about ``limit`` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -47,7 +48,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + limit, "right")))
+            stop = min(start + rows, max(start + 1, int(np.searchsorted(ends, done + limit, "right"))))
             yield batch.slice(start, stop - start)
             start = stop
 
