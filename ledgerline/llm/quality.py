@@ -88,14 +88,17 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
     @classmethod
-    def fit(cls, words_matrix: np.ndarray, dense: np.ndarray, labels: np.ndarray, steps: int = 800,
+    def fit(cls, x: np.ndarray, dense: np.ndarray, labels: np.ndarray, steps: int = 800,
             batch: int = 128, rate: float = 0.01, decay: float = 1e-5, seed: int = 7) -> FactorisationMachine:
-        """Minimise the log loss with Adam over shuffled batches."""
+        """Minimise the log loss with Adam over shuffled batches.
+
+        The last columns of ``x`` are overwritten with the standardised ``dense``.
+        """
         random = np.random.default_rng(seed)
         size = WORD_BUCKETS + dense.shape[1]
         model = cls(0.0, np.zeros(size, np.float32), random.normal(0, 0.02, (size, FACTORS)).astype(np.float32),
                     np.nan_to_num(dense).mean(0), np.nan_to_num(dense).std(0) + 1e-6)
-        x = np.hstack([words_matrix, model.dense(dense).astype(np.float32)])
+        x[:, WORD_BUCKETS:] = model.dense(dense)
         state = [np.zeros((size, FACTORS + 1), np.float32) for _ in range(2)]
         step, batches = 0, max(1, len(x) // batch)
         for _ in range(-(-steps // batches)):
@@ -155,12 +158,13 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str =
         size = N_STATISTICS + len(metadata)
         return FactorisationMachine(0.0, np.zeros(WORD_BUCKETS + size), np.zeros((WORD_BUCKETS + size, FACTORS)),
                                     np.zeros(size), np.ones(size))
-    matrix = np.zeros((rows.num_rows, WORD_BUCKETS), np.float32)
-    for k, (buckets, values) in enumerate(zip(rows["buckets"], rows["values"])):
-        matrix[k, buckets.values.to_numpy()] = values.values.to_numpy()
     dense = np.array(rows["dense"].to_pylist(), np.float32)
-    order = np.lexsort((dense[:, N_KINDS], matrix.sum(1)))  # the same model whatever order the rows came in
-    return FactorisationMachine.fit(matrix[order], dense[order], rows["label"].to_numpy()[order])
+    order = np.lexsort(dense.T)  # the same model whatever order the rows came in
+    matrix = np.zeros((rows.num_rows, WORD_BUCKETS + dense.shape[1]), np.float32)
+    buckets, values = rows["buckets"].combine_chunks(), rows["values"].combine_chunks()
+    for k, row in enumerate(order.tolist()):
+        matrix[k, buckets[row].values.to_numpy()] = values[row].values.to_numpy()
+    return FactorisationMachine.fit(matrix, dense[order], rows["label"].to_numpy()[order])
 
 
 def score(docs: DataFrame, model: FactorisationMachine, keep: list[str], text: str = "text",
