@@ -53,7 +53,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     value = np.zeros(len(hashes), np.uint64)
     for step in range(width):
         later = np.zeros(len(hashes), np.uint64)
-        later[:len(hashes) - step] = hashes[step:]
+        later[:max(0, len(hashes) - step)] = hashes[step:]
         value = mix(value * SECOND + np.where(left > step, later, np.uint64(step)))
     return sorted_apart(numbers[begins], value[begins] & HASH, unique=True)
 
