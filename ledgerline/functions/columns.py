@@ -14,8 +14,8 @@ from ledgerline.schemas import MONEY
 # Accepted creation-time texts: UTC with a literal T and Z, with exactly three
 # fraction digits or none.  Anything else (blanks, offsets, six digits, a
 # space for T, day-first dates) is rejected before parsing.
-MILLIS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
-SECONDS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+MILLIS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d\.\d{3}Z\z"
+SECONDS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\dZ\z"
 MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 

@@ -13,6 +13,7 @@ stamp is ``LOAD_TS``; stand-in dates use seed 42.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -382,15 +383,17 @@ def billing_refresh_end_to_end(spark, base_dir, as_of=AS_OF, load_ts=LOAD_TS, se
                                run_id="manual__2021-07-01T00:00:00+00:00", location=None) -> DataFrame:
     """Refresh every billing table in order, run the checks and alerts; resumable.
 
-    Tables go to ``<location>/<table>``.  A table whose write committed is
-    reused on a rerun, so a run stopped part way finishes the missing tables
-    and ends with the same contents.  Checks never block later steps.
+    Tables go to a folder of ``location`` for these parameters.  A table whose
+    write committed is reused on a rerun with the same ones, so a run stopped
+    part way finishes the missing tables and ends with the same contents.  Checks never block later steps.
     """
     invoices, orgs, date_map = _tables(spark, base_dir, "invoices", "organizations", "map_invoice_dates")
     root = (location or fresh_location(spark, "billing_refresh")).rstrip("/")
 
+    parameters = f"end={as_of}-{zlib.crc32(repr((str(as_of), str(load_ts), seed, run_id)).encode()):08x}"
+
     def step(name: str, build) -> DataFrame:
-        path = f"{root}/{name}"
+        path = f"{root}/{parameters}/{name}"
         if not is_complete(spark, path):
             materialize(build(), path)
         return read_model(spark, path)

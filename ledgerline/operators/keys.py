@@ -32,15 +32,10 @@ def count_copies(df: DataFrame, columns: Sequence[str] | None = None, name: str
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
 
 
-def distinct_values(df: DataFrame, column: str, limit: int) -> list:
+def distinct_values(df: DataFrame, column: str) -> list:
     """The distinct non-NULL values of ``column``, ascending, as a Python list.
 
-    Used where a value set shapes a schema (one fact column per status), so it
-    is bounded: more than ``limit`` values is an error rather than a plan with
-    an unbounded number of columns.
+    Used where a value set shapes a schema, one fact column per status.
     """
-    rows = (df.where(F.col(column).isNotNull()).select(column).distinct()
-              .limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct values in {column}")
+    rows = df.where(F.col(column).isNotNull()).select(column).distinct().collect()
     return sorted(r[0] for r in rows)

@@ -45,31 +45,34 @@ from ledgerline.schemas import (
 )
 
 SPINE_START = "2019-01-14"
-# Upper bound on distinct statuses: each adds three columns to the fact.
-MAX_STATUSES = 200
 _MARK = "__has_invoices"
 
 
 def fact_statuses(invoices: DataFrame, statuses: list[str] | None = None) -> list[str]:
     """Statuses that get fact columns: all non-NULL statuses plus paid and refunded.
 
-    Sorted by code point, case-sensitive.  Column names are made from them,
-    so characters outside ``[A-Za-z0-9_]`` are replaced by ``_`` and names
-    that would clash (Spark resolves columns case-insensitively) are an error.
+    Sorted by code point, case-sensitive.
     """
-    found = distinct_values(invoices, "status", MAX_STATUSES) if statuses is None else list(statuses)
-    values = sorted(set(found) | {PAID, REFUNDED})
-    seen: dict[str, str] = {}
-    for s in values:
-        key = column_safe(s).lower()
-        if key in seen:
-            raise ValueError(f"statuses {seen[key]!r} and {s!r} map to the same column name")
-        seen[key] = s
-    return values
+    found = distinct_values(invoices, "status") if statuses is None else list(statuses)
+    return sorted(set(found) | {PAID, REFUNDED})
 
 
-def column_safe(status: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_]", "_", status)
+def column_names(statuses: list[str]) -> list[str]:
+    """A column name part per status, in their order.
+
+    Characters outside ``[A-Za-z0-9_]`` become ``_``.  Spark resolves columns
+    without regard to case, so names that would clash get a number; ``paid``
+    and ``refunded`` always keep theirs.
+    """
+    names: dict[str, str] = {}
+    for status in sorted(statuses, key=lambda s: (s not in (PAID, REFUNDED), s)):
+        plain = name = re.sub(r"[^A-Za-z0-9_]", "_", status)
+        taken = {n.lower() for n in names.values()}
+        number = 2
+        while name.lower() in taken:
+            name, number = f"{plain}_{number}", number + 1
+        names[status] = name
+    return [names[s] for s in statuses]
 
 
 def daily_status_sums(dated: DataFrame, statuses: list[str]) -> DataFrame:
@@ -80,8 +83,8 @@ def daily_status_sums(dated: DataFrame, statuses: list[str]) -> DataFrame:
     of the day has that status and a NULL product.
     """
     usd = to_usd("amount", "fx_rate")
-    sums = [round_cents(conditional_sum(F.col("status") == F.lit(s), usd)).alias(daily_col(column_safe(s)))
-            for s in statuses]
+    sums = [round_cents(conditional_sum(F.col("status") == F.lit(s), usd)).alias(daily_col(name))
+            for s, name in zip(statuses, column_names(statuses))]
     return (dated.where(F.col("organization_id").isNotNull() & F.col("random_date").isNotNull())
             .groupBy("organization_id", F.col("random_date").alias("dt"))
             .agg(*sums, F.lit(True).alias(_MARK)))
@@ -101,7 +104,7 @@ def organization_ranges(organizations: DataFrame, start, as_of) -> DataFrame:
     before_any = (orgs.groupBy().agg(F.min("created_day").alias("first_created"))
                   .select(F.lit(None).cast("bigint").alias("organization_id"),
                           first.alias("first_day"),
-                          F.coalesce(F.date_sub("first_created", 1), last).alias("last_day")))
+                          F.least(F.date_sub("first_created", 1), last).alias("last_day")))
     return ranges.unionByName(before_any)
 
 
@@ -122,7 +125,7 @@ def daily_rows(invoices: DataFrame, organizations: DataFrame, date_map: DataFram
     after it are produced (the tail that an incremental refresh recomputes).
     """
     spark = invoices.sparkSession
-    names = [column_safe(s) for s in statuses]
+    names = column_names(statuses)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     dated = attach_dates(
         invoices.select("parent_invoice_id", "organization_id", "status", "amount", "fx_rate"),
@@ -193,7 +196,7 @@ def organization_daily(invoices: DataFrame, organizations: DataFrame, date_map:
     """
     statuses = fact_statuses(invoices, statuses)
     daily = daily_rows(invoices, organizations, date_map, statuses, start, as_of, partitions=partitions)
-    return with_running_totals(daily, [column_safe(s) for s in statuses])
+    return with_running_totals(daily, column_names(statuses))
 
 
 def refresh_tail(stored: DataFrame, invoices: DataFrame, organizations: DataFrame, date_map: DataFrame,
@@ -210,8 +213,10 @@ def refresh_tail(stored: DataFrame, invoices: DataFrame, organizations: DataFram
     cut = end - _dt.timedelta(days=days_to_reload - 1)
     stored_names = [c[len("daily_"):-len("_amount_usd")] for c in stored.columns
                     if c.startswith("daily_") and c.endswith("_amount_usd")]
-    statuses = sorted(set(fact_statuses(invoices)) | set(stored_names))
-    names = [column_safe(s) for s in statuses]
+    found = fact_statuses(invoices)
+    present = {n.lower() for n in column_names(found)}
+    statuses = sorted([*found, *(n for n in stored_names if n.lower() not in present)])
+    names = column_names(statuses)
     kept = stored.where(F.col("dt") < F.lit(cut))
     zero = F.lit(0).cast("decimal(18,2)")
     for s in names:

@@ -37,56 +37,3 @@ CREATED_ORGS_CTE = f"""created_orgs AS (
 
 STATUSES = ["cancelled", "credited", "failed", "open", "paid", "pending", "processing",
             "refunded", "skipped"]
-
-
-def fact_sql(statuses=STATUSES, start: str = START_SQL, as_of: str = AS_OF_SQL) -> str:
-    """The daily fact in the plain shape: calendar LEFT JOIN organizations ON day >= creation."""
-    daily = ",\n        ".join(
-        f"CAST(round(sum(CASE WHEN d.status = '{s}' THEN CAST(d.amount AS DECIMAL(38,2)) * d.fx_rate ELSE 0 END), 2) AS DECIMAL(18,2)) "
-        f"AS daily_{s}_amount_usd" for s in statuses)
-    totals = ",\n    ".join(
-        f"CAST(sum(daily_{s}_amount_usd) OVER (PARTITION BY organization_id ORDER BY dt "
-        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS total_{s}_amount_usd, "
-        f"CAST(sum(daily_{s}_amount_usd) OVER (PARTITION BY organization_id ORDER BY dt "
-        f"ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS DECIMAL(18,2)) AS total_previous_{s}_amount_usd"
-        for s in statuses)
-    daily_cols = ", ".join(f"daily_{s}_amount_usd" for s in statuses)
-    total_cols = ", ".join(f"total_{s}_amount_usd, total_previous_{s}_amount_usd" for s in statuses)
-    return f"""
-WITH {CREATED_ORGS_CTE},
-spine AS (
-    SELECT CAST(d AS DATE) AS dt
-    FROM range(CAST({start} AS TIMESTAMP), CAST({as_of} AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
-grid AS (
-    SELECT s.dt, o.organization_id
-    FROM spine s LEFT JOIN created_orgs o ON s.dt >= o.created_day),
-dated AS (
-    SELECT i.organization_id, i.status, i.amount, i.fx_rate, m.random_date
-    FROM invoices i JOIN map_invoice_dates m ON i.parent_invoice_id = m.parent_invoice_id),
-s01 AS (
-    SELECT g.dt, g.organization_id,
-        {daily}
-    FROM grid g LEFT JOIN dated d ON g.organization_id = d.organization_id AND g.dt = d.random_date
-    GROUP BY g.dt, g.organization_id),
-s02 AS (
-    SELECT *, CAST(daily_paid_amount_usd - daily_refunded_amount_usd AS DECIMAL(18,2)) AS daily_simplified_balance_usd
-    FROM s01),
-s03 AS (
-    SELECT dt, organization_id, {daily_cols}, daily_simplified_balance_usd,
-    {totals}
-    FROM s02),
-s04 AS (
-    SELECT *,
-        CAST(total_paid_amount_usd - total_refunded_amount_usd AS DECIMAL(18,2)) AS total_simplified_balance_usd,
-        CAST(total_previous_paid_amount_usd - total_previous_refunded_amount_usd AS DECIMAL(18,2))
-            AS total_previous_simplified_balance_usd
-    FROM s03)
-SELECT dt, organization_id, {daily_cols}, daily_simplified_balance_usd, {total_cols},
-    total_simplified_balance_usd, total_previous_simplified_balance_usd,
-    CASE WHEN total_previous_simplified_balance_usd IS NULL OR total_previous_simplified_balance_usd = 0
-         THEN CAST(0 AS DECIMAL(18,2))
-         ELSE CAST(CAST((200 * abs(CAST(total_simplified_balance_usd * 100 AS HUGEINT))
-                    + abs(CAST(total_previous_simplified_balance_usd * 100 AS HUGEINT)))
-                   // (2 * abs(CAST(total_previous_simplified_balance_usd * 100 AS HUGEINT))) AS DECIMAL(20,0))
-              * 0.01 AS DECIMAL(18,2)) END AS total_simplified_balance_day_on_day_ratio
-FROM s04"""

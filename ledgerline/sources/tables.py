@@ -2,12 +2,13 @@
 
 A stored table counts as complete only once Spark's job commit has written
 its ``_SUCCESS`` marker, so a run stopped half way is detected and redone.
-The frozen date map is written to a private staging folder and renamed into
-place, so its location holds either nothing or a complete copy.
+Each write makes a new version beside the earlier ones; the frozen date map is
+the first version that was finished.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,42 +46,49 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The finished versions of a stored table, in the order they were finished."""
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return []
+    found = []
+    for status in fs.listStatus(folder):
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and fs.exists(marker):
+            found.append((fs.getFileStatus(marker).getModificationTime(), status.getPath().getName()))
+    return [f"{path.rstrip('/')}/{name}" for _, name in sorted(found)]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a table whose write job committed."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(_versions(spark, path))
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Store ``df`` at ``path``, replacing any previous copy, and read it back."""
-    writer = df.write.mode("overwrite")
+    """Store ``df`` as the newest version of the table at ``path`` and read it back.
+
+    Earlier versions stay, so ``df`` may read the table that it refreshes, and
+    a failed write leaves the last finished version in use.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return read_model(df.sparkSession, path)
+    version = f"{path.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer.parquet(version)
+    return df.sparkSession.read.parquet(version)
 
 
 def read_model(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table stored by :func:`materialize` or :func:`freeze`."""
-    return spark.read.parquet(path)
+    """The newest version of a table stored by :func:`materialize`, or a plain folder."""
+    return spark.read.parquet((_versions(spark, path) or [path])[-1])
 
 
 def freeze(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` at ``path`` only if no copy is there; return the stored copy.
+    """Store ``df`` at ``path`` only if no copy is there; return the first finished copy.
 
-    An existing copy is never touched, so the first frozen rows are reused
-    by every later run even when the inputs change.  The rows are written to
-    a staging folder next to ``path`` and renamed into place in one step.
+    That copy is never touched and stays the one in use, even when two runs
+    freeze at once or the inputs change.
     """
-    spark = df.sparkSession
-    fs, target = _fs(spark, path)
-    if not fs.exists(target):
-        staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(staging)
-        _, jstaging = _fs(spark, staging)
-        parent = target.getParent()
-        if parent is not None and not fs.exists(parent):
-            fs.mkdirs(parent)
-        if not fs.rename(jstaging, target):
-            # Another run froze a copy first; keep theirs and drop ours.
-            fs.delete(jstaging, True)
-    return read_model(spark, path)
+    if not is_complete(df.sparkSession, path):
+        materialize(df, path)
+    return df.sparkSession.read.parquet(_versions(df.sparkSession, path)[0])

@@ -55,7 +55,7 @@ def start_balance_monitor(spark: SparkSession, source_dir: str, organizations: D
                           threshold: float = 1.5, files_per_batch: int = 1, available_now: bool = True):
     """Start the monitor over Parquet invoice files in ``source_dir``."""
     stream = (spark.readStream.schema(INVOICES)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+              .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").parquet(source_dir))
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda b, e: _monitor_batch(b, e, organizations, date_map, table, as_of, threshold)))
     if available_now:

@@ -37,7 +37,7 @@ def start_export_ingest(spark: SparkSession, landing_dir: str, table: str, check
                         files_per_batch: int = 1, available_now: bool = True):
     """Start loading line files from ``landing_dir``, oldest first."""
     stream = (spark.readStream.schema(EXPORT_LINES)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+              .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").parquet(landing_dir))
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, epoch: _load_batch(batch, table, epoch)))
     if available_now:

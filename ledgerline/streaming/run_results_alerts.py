@@ -45,7 +45,7 @@ def chosen_results(results: DataFrame) -> DataFrame:
 def start_run_results_alerts(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
                              files_per_batch: int = 1, available_now: bool = True):
     stream = (spark.readStream.schema(RUN_RESULTS)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+              .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").parquet(source_dir))
     writer = (chosen_results(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, epoch: write_epoch(batch, table, epoch)))

@@ -37,7 +37,7 @@ def start_status_totals(spark: SparkSession, source_dir: str, table: str, checkp
                         files_per_batch: int = 1, available_now: bool = True):
     """Start the stream from Parquet invoice files in ``source_dir``."""
     stream = (spark.readStream.schema(INVOICES)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+              .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").parquet(source_dir))
     writer = (status_totals(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, epoch: write_epoch(batch, table, epoch)))

@@ -17,7 +17,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerline-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
     yield session

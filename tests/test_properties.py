@@ -1,6 +1,7 @@
 """Properties of the fact, the date mapping, freezing, refreshes and the CSV export."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from collections import Counter
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.functions import day_offset
+from ledgerline.functions.columns import parse_created_ts
 from ledgerline.operators.graph import clusters, connected_components
 from ledgerline.plans import risk_model
-from ledgerline.plans.daily_fact import organization_daily
+from ledgerline.plans.daily_fact import column_names, organization_daily, organization_days
 from ledgerline.sources import csv_export as csv
-from ledgerline.sources.tables import freeze, is_complete, read_source
+from ledgerline.sources.tables import freeze, is_complete, materialize, read_model, read_source
 
 
 def test_fact_grain_gaps_and_previous_totals(spark, small):
@@ -116,11 +118,14 @@ def test_end_to_end_resumes(spark, small):
                 for r in jobs.billing_refresh_end_to_end(spark, small, location=where).collect()}
 
     first = rows()
-    assert is_complete(spark, f"{where}/f_organizations_daily")
+    assert is_complete(spark, glob.glob(f"{where}/end=*/f_organizations_daily")[0])
     # A stop before the checks: drop the commit marker of the summary, as a crash would leave it.
-    os.remove(f"{where}/check_summary/_SUCCESS")
+    os.remove(glob.glob(f"{where}/end=*/check_summary/*/_SUCCESS")[0])
     again = rows()
     assert first == again and len(first) == 7
+    later = jobs.billing_refresh_end_to_end(spark, small, as_of=dt.date(2021, 7, 31), location=where)
+    fact = read_model(spark, glob.glob(f"{where}/end=2021-07-31*/f_organizations_daily")[0])
+    assert later.count() == 7 and fact.agg(F.max("dt")).first()[0] == dt.date(2021, 7, 31)
 
 
 def test_risk_model_beats_base_rate_on_held_out(spark, data_dir):
@@ -135,3 +140,33 @@ def test_anomaly_scores_use_only_earlier_days(spark, small):
     first_days = scores.where("history_days = 0")
     assert first_days.where("history_mean IS NOT NULL OR is_anomaly").count() == 0
     assert scores.where("organization_id IS NULL").count() == 0
+
+
+def test_status_names_never_clash():
+    statuses = ["Paid", "paid", "in review", "in_review"] + [f"s{k}" for k in range(250)]
+    names = column_names(statuses)
+    assert len({n.lower() for n in names}) == len(statuses) and names[1] == "paid"
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.createDataFrame([(g, g + k) for g in range(300) for k in (0, 1)], "g long, i long")
+    assert {r.component for r in connected_components(chain, "g", "i").collect()} == {0}
+
+
+def test_refresh_in_place_reads_its_own_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    materialize(spark.range(3), path)
+    materialize(read_model(spark, path).unionByName(spark.range(3, 5)), path)
+    assert read_model(spark, path).count() == 5
+
+
+def test_creation_time_rejects_second_60_and_line_breaks(spark):
+    texts = ["2020-01-01T10:00:59Z", "2020-01-01T10:00:60Z", "2020-01-01T10:00:00Z\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_created_ts("t").isNotNull()).collect()
+    assert [r[0] for r in rows] == [True, False, False]
+
+
+def test_no_day_after_the_end(spark):
+    organizations = spark.createDataFrame([(1, "2020-02-01T00:00:00Z")], "organization_id long, created_date string")
+    days = organization_days(organizations, "2020-01-01", "2020-01-16")
+    assert days.agg(F.max("dt")).first()[0] == dt.date(2020, 1, 16)

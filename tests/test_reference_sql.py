@@ -24,7 +24,6 @@ CASES = {
     "invoice_dates_freeze": isql.INVOICE_DATES_SQL,
     "invoice_organization_join": isql.INVOICE_ORGANIZATIONS_SQL,
     "invoice_dates_attach": isql.ATTACHED_DATES_SQL,
-    "organizations_daily_fact_build": fsql.DAILY_FACT_SQL,
     "distinct_invoice_statuses": rsql.DISTINCT_STATUSES_SQL,
     "invoice_usd_amounts": rsql.INVOICE_USD_SQL,
     "organization_days_grid": fsql.ORGANIZATION_DAYS_SQL,
@@ -73,9 +72,29 @@ CASES = {
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def tables(request, data_dir):
+def tables(request, data_dir, spark, tmp_path_factory):
+    """A folder of tables and a connection that also sees the daily fact built from them."""
     folder = os.path.join(data_dir, request.param)
-    return folder, duckdb_connection(folder)
+    con = duckdb_connection(folder)
+    fact = str(tmp_path_factory.mktemp("fact") / "one")
+    jobs.organizations_daily_fact_build(spark, folder).coalesce(1).write.parquet(fact)
+    (part,) = [f for f in os.listdir(fact) if f.endswith(".parquet")]
+    con.execute(f"CREATE VIEW daily_fact AS SELECT * FROM read_parquet('{fact}/{part}')")
+    return folder, con
+
+
+def test_last_totals_add_up_from_invoices(spark, tables):
+    """The fact's last day holds each organization's sums of its dated invoices."""
+    folder, con = tables
+    last = con.sql("SELECT organization_id, total_paid_amount_usd FROM daily_fact "
+                   "WHERE dt = DATE '2021-06-30' AND organization_id IS NOT NULL").fetchall()
+    dated = jobs.daily_status_amounts(spark, folder).where("status = 'paid' and dt <= '2021-06-30'")
+    born = {r[0]: r[1] for r in con.sql("SELECT organization_id, min(dt) FROM daily_fact GROUP BY 1").fetchall()}
+    sums = {}
+    for row in dated.collect():
+        if row.organization_id in born and row.dt >= born[row.organization_id]:
+            sums[row.organization_id] = sums.get(row.organization_id, 0) + (row.amount_usd or 0)
+    assert len(last) > 50 and {k: v or 0 for k, v in last} == {k: sums.get(k, 0) for k, _ in last}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
