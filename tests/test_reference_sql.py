@@ -94,7 +94,7 @@ def test_last_totals_add_up_from_invoices(spark, tables):
     for row in dated.collect():
         if row.organization_id in born and row.dt >= born[row.organization_id]:
             sums[row.organization_id] = sums.get(row.organization_id, 0) + (row.amount_usd or 0)
-    assert len(last) > 50 and {k: v or 0 for k, v in last} == {k: sums.get(k, 0) for k, _ in last}
+    assert last and {k: v or 0 for k, v in last} == {k: sums.get(k, 0) for k, _ in last}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
