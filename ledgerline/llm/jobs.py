@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import decontamination, licences, line_dedup, mixing, passages, quality, sharding, similarity, token_counts, vector_groups
@@ -35,17 +35,21 @@ def shared_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
                        F.sha2("lines.kept_text", 256).alias("kept_sha256"))
 
 
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
 MIN_QUALITY = 0.3
 
 
+def held_out() -> Column:
+    """A fixed fifth of the ids, whose labels are never learned."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels of four fifths of the ids."""
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
-    model = quality.train(docs, labels.where(~HELD_OUT))
+    model = quality.train(docs, labels.where(~held_out()))
     return (quality.score(docs, model, ["doc_id"])
             .select("document.doc_id", "score").select(
-                "doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "score",
+                "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
                 (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")))
 
 
