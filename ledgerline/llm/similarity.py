@@ -12,6 +12,10 @@ Documents with equal sets form one class and are compared once.  A list of m
 candidates is first linked through one member, which takes m - 1 comparisons
 instead of all pairs.  Members that this leaves in different components are then
 compared with each other, so that no link between components is missed.
+
+Whole sets are large to shuffle.  Each set therefore also has a small histogram
+of its hashes.  Two sets differ by at least as many shingles as their histograms
+do, which rules most false candidates out before any whole set is moved.
 """
 
 from __future__ import annotations
@@ -102,18 +106,37 @@ def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
 
+def _histograms(numbers: np.ndarray, value: np.ndarray, n: np.ndarray) -> pa.Array:
+    """How many hashes of each set fall into each of up to ``n`` buckets, one byte a bucket.
+
+    Buckets are a power of two.  Counts stop at 255, which only lets more pairs pass.
+    """
+    buckets = 1 << (np.frexp(np.maximum(n, 1))[1].astype(np.int64) - 1)
+    bounds = np.append(0, np.cumsum(buckets))
+    cells = bounds[numbers] + (value & (buckets[numbers] - 1).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(cells, minlength=bounds[-1]), 255).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(counts)])
+
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """A lower bound of how many shingles are in one of two sets only, from their histograms."""
+    a, b = sorted((a.astype(np.int64), b.astype(np.int64)), key=len)
+    return int(np.abs(b.reshape(-1, len(a)).sum(0) - a).sum())
+
+
 def _describe(docs: DataFrame, width: int) -> DataFrame:
-    """Per document the size of its set and a fingerprint of it in two halves."""
+    """Per document the size of its set, a fingerprint of it in two halves and its histogram."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE):
             numbers, value = shingle_sets(part["text"], width)
             bounds = np.searchsorted(numbers, np.arange(part.num_rows + 1))
             sums = [np.append(np.uint64(0), np.cumsum(mix(value ^ salt))) for salt in (np.uint64(1), SECOND)]
             keys = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
-            yield pa.RecordBatch.from_arrays([part["id"], part["text_hash"], *map(pa.array, (np.diff(bounds), *keys))],
-                                             ["id", "text_hash", "n", "key1", "key2"])
+            n = np.diff(bounds)
+            yield pa.RecordBatch.from_arrays([part["id"], part["text_hash"], *map(pa.array, (n, *keys)), _histograms(numbers, value, n)],
+                                             ["id", "text_hash", "n", "key1", "key2", "histogram"])
 
-    return docs.mapInArrow(run, "id long, text_hash long, n long, key1 long, key2 long")
+    return docs.mapInArrow(run, "id long, text_hash long, n long, key1 long, key2 long, histogram binary")
 
 
 def _selected(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -204,9 +227,33 @@ def _links_between(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _plausible(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose histograms do not rule the limit out."""
+    wanted = _id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = batch.filter(pa.array(admits(wanted.value, batch["hash"].to_numpy().view(np.uint64))))
+            yield some.select(["id", "n", "histogram"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+            apart = np.array([least_difference(*(np.frombuffer(batch[c][k].as_buffer(), np.uint8) for c in ("bins_a", "bins_b")))
+                              for k in range(batch.num_rows)], np.int64)
+            # With d shingles in one set only, sets of s in all share (s - d) / 2 of (s + d) / 2.
+            keep = 100 * (sizes - apart) >= percent * (sizes + apart)
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep))
+
+    bins = (described.where("n > 0 and id is not null").select("id", "n", "histogram", F.xxhash64("id").alias("hash"))
+            .mapInArrow(select, "id long, n long, histogram binary"))
+    sides = [bins.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("histogram").alias(f"bins_{s}")) for s in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(run, "a long, b long").distinct()
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the limit."""
-    pairs = pairs.checkpoint()
+    pairs = _plausible(pairs.checkpoint(), described, percent).checkpoint()
     sets = _whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), width).checkpoint()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,14 +314,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     first = (lists.where(_could_match(n, hub_n, percent) & (F.col("id") != F.col("hub"))
                          & (F.least(n - F.col("place"), hub_n - F.col("hub_place")) >= need))
              .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-    links = _verified(first, named, width, percent)
+    links = _verified(first, named, described, width, percent)
 
     found = linked_components(links, "a", "b")
     placed = (lists.select("shingle", "id", "n", "place").join(found, F.col("id") == F.col("node"), "left")
               .withColumn("component", F.coalesce("component", "id")).drop("node"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     between = map_groups(placed.join(mixed, "shingle", "left_semi"), ["shingle"], _links_between(percent), "a long, b long")
-    links = links.unionByName(_verified(between.distinct(), named, width, percent))
+    links = links.unionByName(_verified(between.distinct(), named, described, width, percent))
 
     found = linked_components(links, "a", "b")
     component = F.coalesce("component", "least")

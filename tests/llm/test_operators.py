@@ -74,6 +74,19 @@ def test_similar_documents_match_brute_force(docs, rows, empty):
     assert similarity.similar_groups(empty).count() == 0
 
 
+def test_histograms_never_overstate_a_difference():
+    random = np.random.default_rng(5)
+    pool = random.integers(0, 2**52, 3000, dtype=np.uint64)
+    sets = [np.unique(random.choice(pool, n)) for n in (1, 2, 7, 100, 900, 1100, 5000)] + [np.zeros(0, np.uint64)]
+    n = np.array([len(x) for x in sets])
+    bins = similarity._histograms(np.repeat(np.arange(len(sets)), n), np.concatenate(sets), n)
+    bins = [np.frombuffer(b, np.uint8) for b in bins.to_pylist()]
+    for a, x in zip(bins, sets):
+        for b, y in zip(bins, sets):
+            assert similarity.least_difference(a, b) <= len(np.setxor1d(x, y))
+    assert similarity.least_difference(bins[4], bins[4]) == 0
+
+
 def test_benchmark_passages_are_cut(spark, docs, empty):
     items = spark.createDataFrame([(1, _text(2, 5000)[:400]), (2, "One"), (3, None), (2, "one")], "item_id long, text string")
     hits = {r[0]: r for r in decontamination.benchmark_hits(docs, items, ["doc_id"]).select("document.doc_id", "n_words", "n_hit", "items").collect()}
