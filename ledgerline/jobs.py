@@ -16,6 +16,7 @@ import datetime as dt
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators.graph import clusters, connected_components
 from ledgerline.plans import anomalies, risk_model
@@ -23,9 +24,10 @@ from ledgerline.plans import dimension as dim
 from ledgerline.plans import invoice_reports as inv
 from ledgerline.plans import quality
 from ledgerline.plans import reports
-from ledgerline.plans.daily_fact import SPINE_START, organization_daily, organization_days, refresh_tail
+from ledgerline.plans.daily_fact import SPINE_START, organization_daily, organization_days, organization_totals, refresh_tail
 from ledgerline.plans.invoice_dates import (
     attach_dates,
+    extend_date_map,
     freeze_invoice_dates,
     invoice_dates,
     invoice_organizations,
@@ -52,6 +54,11 @@ def _fact(spark, base_dir, start=START, as_of=AS_OF) -> DataFrame:
     return organization_daily(invoices, orgs, date_map, start, as_of)
 
 
+def _totals(spark, base_dir, start, day) -> DataFrame:
+    invoices, orgs, date_map = _tables(spark, base_dir, "invoices", "organizations", "map_invoice_dates")
+    return organization_totals(invoices, orgs, date_map, start, day)
+
+
 # --- organization dimension ---------------------------------------------------
 
 def organization_dimension_build(spark, base_dir, load_ts=LOAD_TS, location=None) -> DataFrame:
@@ -102,6 +109,18 @@ def invoice_dates_freeze(spark, base_dir, location=None, seed=SEED) -> DataFrame
     return freeze_invoice_dates(invoices, orgs, location, seed)
 
 
+def invoice_dates_map_extend(spark, base_dir, location=None, seed=SEED) -> DataFrame:
+    """Date the parent invoices that the frozen map lacks, and store the longer map.
+
+    A later run with the same ``location`` starts from the map stored there, so
+    no date ever changes.
+    """
+    invoices, orgs, date_map = _tables(spark, base_dir, "invoices", "organizations", "map_invoice_dates")
+    location = location or fresh_location(spark, "map_invoice_dates_extended")
+    frozen = read_model(spark, location) if is_complete(spark, location) else date_map
+    return materialize(extend_date_map(frozen, invoices, orgs, seed), location)
+
+
 def invoice_organization_join(spark, base_dir) -> DataFrame:
     invoices, orgs = _tables(spark, base_dir, "invoices", "organizations")
     return invoice_organizations(invoices, orgs)
@@ -222,11 +241,11 @@ def monthly_usd_by_status(spark, base_dir, start=START, as_of=AS_OF) -> DataFram
 
 def monthly_balance_by_country(spark, base_dir, start=START, as_of=AS_OF) -> DataFrame:
     (orgs,) = _tables(spark, base_dir, "organizations")
-    return reports.monthly_balance_by_country(_fact(spark, base_dir, start, as_of), orgs)
+    return reports.monthly_balance_by_country(_fact(spark, base_dir, start, as_of), orgs, as_of)
 
 
 def organization_lifetime_totals(spark, base_dir, start=START, as_of=AS_OF) -> DataFrame:
-    return reports.organization_lifetime_totals(_fact(spark, base_dir, start, as_of), as_of)
+    return reports.organization_lifetime_totals(_totals(spark, base_dir, start, as_of))
 
 
 def top_organizations_by_balance(spark, base_dir, as_of=AS_OF, k=100) -> DataFrame:
@@ -238,12 +257,13 @@ def refund_ratio_by_organization(spark, base_dir, as_of=AS_OF) -> DataFrame:
 
 
 def organizations_alive_per_day(spark, base_dir, start=START, as_of=AS_OF) -> DataFrame:
-    return reports.organizations_alive_per_day(organization_days_grid(spark, base_dir, start, as_of))
+    (orgs,) = _tables(spark, base_dir, "organizations")
+    return reports.organizations_alive_per_day(orgs, start, as_of)
 
 
 def cohort_balance_by_creation_month(spark, base_dir, start=START, as_of=AS_OF) -> DataFrame:
     (orgs,) = _tables(spark, base_dir, "organizations")
-    return reports.cohort_balance(_fact(spark, base_dir, start, as_of), orgs)
+    return reports.cohort_balance(_fact(spark, base_dir, start, as_of), orgs, as_of)
 
 
 def daily_platform_totals(spark, base_dir, start=START, as_of=AS_OF) -> DataFrame:
@@ -251,7 +271,9 @@ def daily_platform_totals(spark, base_dir, start=START, as_of=AS_OF) -> DataFram
 
 
 def organization_balance_as_of(spark, base_dir, as_of=AS_OF, day=dt.date(2020, 12, 31)) -> DataFrame:
-    return reports.organization_balance_on(_fact(spark, base_dir, START, as_of), day)
+    """Total, previous total and ratio of every organization on ``day``; no rows for a day after ``as_of``."""
+    return _totals(spark, base_dir, START, day).where(F.lit(day <= as_of)).select(
+        "organization_id", TOTAL_BALANCE, PREVIOUS_BALANCE, RATIO)
 
 
 def balance_drop_alerts(spark, base_dir, as_of=AS_OF, change=0.5) -> DataFrame:
@@ -319,6 +341,12 @@ def invoice_amount_quantiles_by_status(spark, base_dir) -> DataFrame:
     return inv.amount_quantiles_by_status(invoices)
 
 
+def receivables_aging_by_organization(spark, base_dir, start=START, as_of=AS_OF) -> DataFrame:
+    """What each organization still owes on ``as_of``, by the age of its unpaid invoices."""
+    invoices, orgs, date_map = _tables(spark, base_dir, "invoices", "organizations", "map_invoice_dates")
+    return inv.receivables_aging(invoices, orgs, date_map, start, as_of)
+
+
 def top_invoice_organizations_approx(spark, base_dir, share=0.01) -> DataFrame:
     (invoices,) = _tables(spark, base_dir, "invoices")
     return inv.heavy_organizations(invoices, share)
@@ -354,10 +382,11 @@ def invoice_csv_export_chunks(spark, base_dir, max_bytes=csv.MAX_CHUNK_BYTES, lo
 
 
 def invoice_export_upsert(spark, base_dir, location=None) -> DataFrame:
-    """Merge the good export lines into a current invoice table keyed by invoice id."""
+    """Merge the good export lines into the current invoice table at ``location``, keyed by invoice id."""
     classified = csv.classify_lines(_export_lines(spark, base_dir))
-    merged = csv.upsert(None, csv.good_invoices(classified, with_position=True))
     location = location or fresh_location(spark, "invoices_current")
+    current = read_model(spark, location) if is_complete(spark, location) else None
+    merged = csv.upsert(current, csv.good_invoices(classified, with_position=True))
     return materialize(merged.select(*INVOICE_COLUMNS, "file_name", "line_number"), location)
 
 

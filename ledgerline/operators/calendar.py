@@ -18,11 +18,9 @@ def as_date(value) -> Column:
 
 
 def date_spine(spark: SparkSession, start, as_of=None, name: str = "date_day") -> DataFrame:
-    """One row per day from ``start`` through ``as_of`` (today when omitted)."""
-    first, last = as_date(start), as_date(as_of)
-    return (spark.range(1)
-            .select(F.explode(F.sequence(first, last)).alias(name))
-            .where(F.col(name) <= last))
+    """One row per day from ``start`` through ``as_of`` (today when omitted), none if it comes later."""
+    ends = spark.range(1).select(as_date(start).alias("first"), as_date(as_of).alias("last"))
+    return explode_days(ends, "first", "last", name).select(name)
 
 
 def explode_days(df: DataFrame, first: Column | str, last: Column | str, name: str = "dt") -> DataFrame:

@@ -176,13 +176,49 @@ def with_running_totals(daily: DataFrame, names: list[str], base: DataFrame | No
             cont[previous_col(s)] = F.when(first & F.col("__based").isNotNull(), base_total).otherwise(
                 _continued(F.col(previous_col(s)), base_total))
         with_totals = joined.withColumns(cont).select(*with_totals.columns)
-    balances = with_totals.withColumns({
+    return with_balances(with_totals)
+
+
+def with_balances(totals: DataFrame) -> DataFrame:
+    """Add the paid-minus-refunded balances, total and previous, and their ratio."""
+    balances = totals.withColumns({
         TOTAL_BALANCE: (F.col(total_col(PAID)) - F.col(total_col(REFUNDED))).cast("decimal(18,2)"),
         PREVIOUS_BALANCE: (F.col(previous_col(PAID)) - F.col(previous_col(REFUNDED))).cast("decimal(18,2)"),
     })
     return balances.withColumn(RATIO, period_ratio(TOTAL_BALANCE, PREVIOUS_BALANCE))
 
 
+def organization_totals(invoices: DataFrame, organizations: DataFrame, date_map: DataFrame, start, day) -> DataFrame:
+    """The fact's totals of ``day``, one row per organization, without its row for every earlier day.
+
+    A day without invoices adds 0 to every total, so the sparse daily sums from
+    the organization's first day on are enough.  A total is NULL if all its days
+    are, and so is a previous total on the first day.  Also ``active_days`` (days
+    in the fact through ``day``) and ``invoice_days`` (those with a paid or
+    refunded amount).
+    """
+    dated = attach_dates(
+        invoices.select("parent_invoice_id", "organization_id", "status", "amount", "fx_rate"),
+        date_map.select("parent_invoice_id", "random_date")).where(F.col("random_date") <= as_date(day))
+    daily = daily_status_sums(dated, [PAID, REFUNDED]).withColumnRenamed("organization_id", "__id")
+    ranges = organization_ranges(organizations, start, day).where("organization_id IS NOT NULL AND first_day <= last_day")
+    rows = ranges.join(daily, (F.col("organization_id") == F.col("__id")) & (F.col("dt") >= F.col("first_day")), "left")
+
+    def total(status: str, counted: Column, days: Column) -> Column:
+        amount = F.when(counted, F.col(daily_col(status)))
+        all_null = (F.count(amount) == 0) & (F.count(F.when(counted, F.lit(1))) == days)
+        return F.when(~all_null, F.coalesce(F.sum(amount), F.lit(0))).cast("decimal(18,2)")
+
+    earlier = F.datediff("last_day", "first_day")
+    paid_or_refunded = (F.coalesce(daily_col(PAID), F.lit(0)) != 0) | (F.coalesce(daily_col(REFUNDED), F.lit(0)) != 0)
+    columns = [c for s in (PAID, REFUNDED) for c in (
+        total(s, F.col("dt").isNotNull(), earlier + 1).alias(total_col(s)),
+        total(s, F.col("dt") < F.col("last_day"), earlier).alias(previous_col(s)))]
+    return with_balances(rows.groupBy("organization_id", "first_day", "last_day").agg(
+        *columns, (earlier + 1).cast("bigint").alias("active_days"),
+        F.count(F.when(paid_or_refunded, F.lit(1))).alias("invoice_days")).drop("first_day", "last_day"))
+
+
 def organization_daily(invoices: DataFrame, organizations: DataFrame, date_map: DataFrame,
                        start=SPINE_START, as_of=None, statuses: list[str] | None = None,
                        partitions: int | None = None) -> DataFrame:

@@ -69,3 +69,16 @@ def freeze_invoice_dates(invoices: DataFrame, organizations: DataFrame, location
                          seed: int = 42) -> DataFrame:
     """Store the generated mapping at ``location`` unless a copy exists; return the copy."""
     return freeze(invoice_dates(invoices, organizations, seed), location)
+
+
+def extend_date_map(date_map: DataFrame, invoices: DataFrame, organizations: DataFrame, seed: int = 42) -> DataFrame:
+    """The frozen map as it is, plus a date for every parent invoice that it lacks.
+
+    ``parent_invoice_id, random_date, added``; a NULL parent counts as a value.
+    """
+    frozen = date_map.select("parent_invoice_id", "random_date",
+                             F.col("added") if "added" in date_map.columns else F.lit(False).alias("added"))
+    known = frozen.select(F.col("parent_invoice_id").alias("__known"))
+    missing = invoice_dates(invoices, organizations, seed).join(
+        known, F.col("parent_invoice_id").eqNullSafe(F.col("__known")), "left_anti")
+    return frozen.unionByName(missing.select("parent_invoice_id", "random_date", F.lit(True).alias("added")))

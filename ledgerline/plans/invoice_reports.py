@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import normalized_currency, round_cents, to_usd
 from ledgerline.operators.keys import count_copies
+from ledgerline.plans.daily_fact import organization_ranges
 from ledgerline.plans.dimension import organization_creation
 from ledgerline.plans.invoice_dates import attach_dates
-from ledgerline.schemas import INVOICE_COLUMNS, RATE
+from ledgerline.schemas import INVOICE_COLUMNS
 
 
 def invoice_usd_amounts(invoices: DataFrame) -> DataFrame:
@@ -47,18 +48,50 @@ def payment_method_mix(invoices: DataFrame) -> DataFrame:
                  F.coalesce(F.round(F.sum(paid), 2), F.lit(0)).cast("decimal(38,2)").alias("paid_usd")))
 
 
+def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``key, median``: the lower middle ``value`` of each key, neither being NULL.
+
+    A quantile sketch gives bounds close around the median.  Rows below them
+    are only counted, so the ordered running count sees a fraction of a
+    percent of a key's rows, and each distinct value once.
+    """
+    number = F.col(value).cast("double")
+    bounds = rows.groupBy(key).agg(F.percentile_approx(number, [0.499, 0.501], 10_000).alias("__bounds"),
+                                   F.count(F.lit(1)).alias("__n"))
+    counts = (rows.join(bounds, key).where(number <= F.col("__bounds")[1])
+              .groupBy(key, "__n", F.when(number >= F.col("__bounds")[0], F.col(value)).alias("median"))
+              .agg(F.count(F.lit(1)).alias("__count")))
+    so_far = F.sum("__count").over(Window.partitionBy(key).orderBy(F.col("median").asc_nulls_first()))
+    return (counts.withColumn("__so_far", so_far).where(F.col("median").isNotNull() & (2 * F.col("__so_far") >= F.col("__n")))
+            .groupBy(key).agg(F.min("median").alias("median")))
+
+
+def receivables_aging(invoices: DataFrame, organizations: DataFrame, date_map: DataFrame, start, as_of) -> DataFrame:
+    """Unpaid USD per organization by the age of its invoices on ``as_of``.
+
+    Counts the open, pending and processing invoices that the daily fact
+    counts: dated from the organization's first fact day through ``as_of``.
+    """
+    unpaid = invoices.where(F.col("status").isin("open", "pending", "processing"))
+    dated = attach_dates(unpaid.select("parent_invoice_id", "organization_id", "amount", "fx_rate"), date_map)
+    age = F.datediff("last_day", "random_date")
+    bucket = F.when(age <= 30, "0-30").when(age <= 60, "31-60").when(age <= 90, "61-90").otherwise("over_90")
+    return (dated.join(organization_ranges(organizations, start, as_of), "organization_id")
+            .where(F.col("random_date").between(F.col("first_day"), F.col("last_day")))
+            .groupBy("organization_id", bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 F.round(F.coalesce(F.sum(to_usd()), F.lit(0)), 2).cast("decimal(38,2)").alias("amount_usd")))
+
+
 def fx_rate_outliers(invoices: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Invoices whose rate is more than ``tolerance`` away from their currency's median.
 
-    The median is the lower middle value (``percentile_disc(0.5)``), computed
-    exactly per currency; Spark aggregates it as a value -> count map per
-    group, so repeated rates cost one entry each.  The per-currency medians
-    (one row per currency) are then joined back to the invoices.
+    The median is the exact lower middle value (see :func:`exact_medians`); the
+    medians, one row per currency, are then joined back to the invoices.
     """
     rated = invoices.where(F.col("currency").isNotNull() & F.col("fx_rate").isNotNull()).select(
         "invoice_id", normalized_currency().alias("currency"), "fx_rate")
-    medians = rated.groupBy("currency").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY fx_rate)").cast(RATE).alias("median_rate"))
+    medians = exact_medians(rated, "currency", "fx_rate").withColumnRenamed("median", "median_rate")
     deviation = F.col("fx_rate").cast("double") / F.col("median_rate").cast("double") - F.lit(1.0)
     # |rate / median - 1| > tolerance, compared exactly on the decimals.
     far = F.abs(F.col("fx_rate") - F.col("median_rate")) > (

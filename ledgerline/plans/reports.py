@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.calendar import date_spine
+from ledgerline.plans.daily_fact import organization_ranges
 from ledgerline.plans.dimension import organization_creation, parse_created_ts
 from ledgerline.schemas import (
     MONEY,
@@ -37,15 +39,16 @@ def monthly_usd_by_status(fact: DataFrame) -> DataFrame:
     return monthly.unpivot("month", statuses, "status", "amount_usd")
 
 
-def month_end_rows(fact: DataFrame) -> DataFrame:
-    """Each organization's fact row on its last fact day of every month (NULL ids dropped)."""
-    w = Window.partitionBy("organization_id", F.trunc("dt", "month")).orderBy(F.col("dt").desc())
-    return (fact.where(F.col("organization_id").isNotNull())
-            .withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r")
-            .withColumn("month", F.trunc("dt", "month")))
+def month_end_rows(fact: DataFrame, as_of) -> DataFrame:
+    """Each organization's fact row on its last fact day of every month (NULL ids dropped).
+
+    Organizations have every day up to ``as_of``, so a comparison of dates finds them.
+    """
+    last = (F.col("dt") == F.last_day("dt")) | (F.col("dt") == F.lit(as_of).cast("date"))
+    return fact.where(F.col("organization_id").isNotNull() & last).withColumn("month", F.trunc("dt", "month"))
 
 
-def monthly_balance_by_country(fact: DataFrame, organizations: DataFrame) -> DataFrame:
+def monthly_balance_by_country(fact: DataFrame, organizations: DataFrame, as_of) -> DataFrame:
     """Month-end total balance per legal-entity country.
 
     The country comes from the organization row whose creation time the fact
@@ -62,29 +65,17 @@ def monthly_balance_by_country(fact: DataFrame, organizations: DataFrame) -> Dat
                        F.col("created_date").asc_nulls_last(),
                        F.col("legal_entity_country_code").asc_nulls_last())))
                .where("__r = 1").select("organization_id", "legal_entity_country_code"))
-    ends = month_end_rows(fact).select("organization_id", "month", TOTAL_BALANCE)
+    ends = month_end_rows(fact, as_of).select("organization_id", "month", TOTAL_BALANCE)
     return (ends.join(country, "organization_id", "left")
             .groupBy("month", "legal_entity_country_code")
             .agg(F.count(F.lit(1)).alias("organizations"),
                  F.sum(TOTAL_BALANCE).cast("decimal(18,2)").alias("balance_usd")))
 
 
-def organization_lifetime_totals(fact: DataFrame, as_of) -> DataFrame:
-    """Per organization: totals on ``as_of``, days in the fact, days with paid/refund activity."""
-    paid, refunded = daily_col("paid"), daily_col("refunded")
-    active = (F.coalesce(F.col(paid), F.lit(0)) != 0) | (F.coalesce(F.col(refunded), F.lit(0)) != 0)
-    last = F.col("dt") == F.lit(as_of).cast("date")
-
-    def on_last(c: str):
-        return F.max(F.when(last, F.col(c))).alias(c)
-
-    return (fact.where(F.col("organization_id").isNotNull())
-            .groupBy("organization_id")
-            .agg(F.max(F.when(last, F.lit(1))).alias("__has_end"),
-                 on_last(total_col("paid")), on_last(total_col("refunded")), on_last(TOTAL_BALANCE),
-                 F.count(F.lit(1)).alias("active_days"),
-                 F.count(F.when(active, F.lit(1))).alias("invoice_days"))
-            .where(F.col("__has_end").isNotNull()).drop("__has_end"))
+def organization_lifetime_totals(totals: DataFrame) -> DataFrame:
+    """Per organization: totals on the end day, days in the fact, days with paid or refunded amounts."""
+    return totals.select("organization_id", total_col("paid"), total_col("refunded"), TOTAL_BALANCE,
+                         "active_days", "invoice_days")
 
 
 def top_organizations_by_balance(lifetime: DataFrame, k: int = 100) -> DataFrame:
@@ -118,22 +109,24 @@ def daily_platform_totals(fact: DataFrame) -> DataFrame:
         total(TOTAL_BALANCE, "balance_usd"))
 
 
-def organization_balance_on(fact: DataFrame, day) -> DataFrame:
-    """Each organization's total, previous total and ratio on ``day``."""
-    return (fact.where((F.col("dt") == F.lit(day).cast("date")) & F.col("organization_id").isNotNull())
-            .select("organization_id", TOTAL_BALANCE, PREVIOUS_BALANCE, RATIO))
+def organizations_alive_per_day(organizations: DataFrame, start, as_of) -> DataFrame:
+    """Per calendar day: the number of organizations created by then.
 
-
-def organizations_alive_per_day(grid: DataFrame) -> DataFrame:
-    """Per grid day: the number of organizations (NULL-id rows count 0)."""
-    return grid.groupBy("dt").agg(F.count("organization_id").alias("organizations"))
+    New organizations are counted per first day; the running sum then sees one
+    row per calendar day, however many organizations there are.
+    """
+    first_days = (organization_ranges(organizations, start, as_of).where("organization_id IS NOT NULL")
+                  .groupBy(F.col("first_day").alias("dt")).agg(F.count(F.lit(1)).alias("created")))
+    so_far = F.sum("created").over(Window.orderBy("dt"))
+    return (date_spine(organizations.sparkSession, start, as_of, "dt").join(first_days, "dt", "left")
+            .select("dt", F.coalesce(so_far, F.lit(0)).alias("organizations")))
 
 
-def cohort_balance(fact: DataFrame, organizations: DataFrame) -> DataFrame:
+def cohort_balance(fact: DataFrame, organizations: DataFrame, as_of) -> DataFrame:
     """Average month-end balance by creation-month cohort and age in months."""
     created = organization_creation(organizations).select(
         "organization_id", F.trunc("created_day", "month").alias("cohort"))
-    ends = month_end_rows(fact).select("organization_id", "month", TOTAL_BALANCE)
+    ends = month_end_rows(fact, as_of).select("organization_id", "month", TOTAL_BALANCE)
     return (ends.join(created, "organization_id", "inner")
             .withColumn("age", F.months_between("month", "cohort").cast("int"))
             .groupBy("cohort", "age")
@@ -170,5 +163,3 @@ def paying_organizations_by_month(fact: DataFrame) -> DataFrame:
     payer = F.when(F.col(daily_col("paid")) > 0, F.col("organization_id"))
     pairs = fact.select(month, payer.alias("payer")).distinct()
     return pairs.groupBy("month").agg(F.count("payer").alias("organizations"))
-
-

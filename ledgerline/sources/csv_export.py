@@ -33,6 +33,15 @@ def _field(i: int) -> Column:
     return F.try_element_at(F.col("__fields"), F.lit(i + 1))
 
 
+def _once(value: Column) -> Column:
+    """``value``, computed once per row.
+
+    Spark copies plain expressions into every later column and filter that
+    refers to them, but never what ``explode`` returns, here of one element.
+    """
+    return F.explode(F.array(value))
+
+
 def _valid_number(value: Column, pattern: str, type_name: str) -> Column:
     """Empty, or matching ``pattern`` and representable in ``type_name``."""
     return (value == "") | (value.rlike(pattern) & value.try_cast(type_name).isNotNull())
@@ -47,7 +56,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     field_count, bad_number and bad_text, the first that applies.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    with_fields = lines.withColumn("__text", text).withColumn("__fields", F.split(F.col("__text"), ",", -1))
+    with_fields = lines.withColumn("__text", text).withColumn("__fields", _once(F.split(F.col("__text"), ",", -1)))
     index = {c: i for i, c in enumerate(INVOICE_COLUMNS)}
     numbers_ok = F.lit(True)
     for c in ID_COLUMNS:
@@ -65,8 +74,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                .when(F.size("__fields") != len(INVOICE_COLUMNS), F.lit("field_count"))
                .when(~numbers_ok, F.lit("bad_number"))
                .when(~text_ok, F.lit("bad_text")))
-    # The reason is computed once, then the typed columns refer to it.
-    judged = with_fields.select("file_name", "line_number", "line", "__fields", reason.alias("reason"))
+    judged = with_fields.select("file_name", "line_number", "line", "__fields", _once(reason).alias("reason"))
     typed = [F.when(F.col("reason").isNull() & (_field(index[f.name]) != ""), _field(index[f.name]))
               .cast(f.dataType).alias(f.name) for f in INVOICES.fields]
     return judged.select("file_name", "line_number", "line", "reason", *typed)
@@ -113,11 +121,9 @@ def format_lines(invoices: DataFrame) -> DataFrame:
 def export_csv_chunks(invoices: DataFrame, path: str, max_bytes: int = MAX_CHUNK_BYTES) -> DataFrame:
     """Write invoices as CSV files of at most ``max_bytes`` with a header in each.
 
-    Every input partition cuts its lines into chunks of ``n`` lines, where
-    ``n`` is how many of the longest line fit beside the header, so no file
-    can exceed the bound whatever the line lengths.  Each chunk is written by
-    one task as one file, header first.  Returns one row per written file:
-    ``file_name, rows, bytes``.
+    A file takes as many lines as fit beside the header if all are as long as
+    the longest one.  Tasks write their own partition's files, so nothing is
+    shuffled.  Returns one row per written file: ``file_name, rows, bytes``.
     """
     spark = invoices.sparkSession
     lines = format_lines(invoices).withColumn("__bytes", F.octet_length("line") + 1)
@@ -126,18 +132,11 @@ def export_csv_chunks(invoices: DataFrame, path: str, max_bytes: int = MAX_CHUNK
     per_file = (max_bytes - header_bytes) // longest
     if per_file < 1:
         raise ValueError(f"a line of {longest} bytes does not fit in {max_bytes}-byte files")
-    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    chunked = lines.select(
-        "line",
-        F.concat_ws("-", F.spark_partition_id(), F.floor(position / per_file)).alias("chunk"),
-        F.lit(1).alias("__order"))
-    headers = chunked.select("chunk").distinct().select(
-        F.lit(HEADER).alias("line"), "chunk", F.lit(0).alias("__order"))
-    (chunked.unionByName(headers)
-        .repartition("chunk")
-        .sortWithinPartitions("chunk", "__order")
-        .drop("__order")
-        .write.mode("errorifexists").partitionBy("chunk").text(path))
+    # Lines are ready as they are: one column, named by the header, without quotes or trimming.
+    (lines.select(F.col("line").alias(HEADER))
+        .write.mode("errorifexists").option("maxRecordsPerFile", per_file)
+        .csv(path, header=True, sep="\x01", quote="\0", emptyValue="", escapeQuotes=False,
+             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
     written = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_size").alias("bytes"))
     return (written.groupBy("file_name", "bytes").agg((F.count(F.lit(1)) - 1).alias("rows"))

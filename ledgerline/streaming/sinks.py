@@ -24,7 +24,7 @@ def read_epochs(spark: SparkSession, table: str, schema) -> DataFrame:
     """All rows written by :func:`write_epoch`, with their ``epoch`` column."""
     try:
         return spark.read.schema(schema).option("basePath", table).parquet(f"{table.rstrip('/')}/epoch=*") \
-            .withColumn("epoch", F.regexp_extract(F.input_file_name(), r"epoch=(\d+)", 1).cast("bigint"))
+            .withColumn("epoch", F.col("epoch").cast("bigint"))
     except Exception as exc:  # no epoch written yet
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("bigint"))

@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from ledgerline import jobs
+from ledgerline.sources import csv_export
 
 
 def _operators(df) -> list[str]:
@@ -16,3 +19,15 @@ def test_fact_plan_shape(spark, small):
     assert not any("NestedLoopJoin" in o or "CartesianProduct" in o for o in ops)
     assert ops.count("Window") == 1
     assert "Generate" in ops
+    # Read from the top, the plan passes the window, the join and the explosion before any exchange.
+    assert "Exchange" not in ops[:ops.index("Generate")]
+
+
+def test_csv_lines_are_split_once(spark, small):
+    good, _ = csv_export.load_invoice_lines(jobs._export_lines(spark, small))
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+@pytest.mark.parametrize("name", ["organization_lifetime_totals", "organization_balance_as_of"])
+def test_totals_need_no_row_per_day(spark, small, name):
+    assert "Generate" not in _operators(getattr(jobs, name)(spark, small))

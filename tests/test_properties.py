@@ -15,7 +15,10 @@ from ledgerline.functions.columns import parse_created_ts
 from ledgerline.operators.graph import clusters, connected_components
 from ledgerline.plans import risk_model
 from ledgerline.plans.daily_fact import column_names, organization_daily, organization_days
+from ledgerline.plans.anomalies import balance_anomaly_scores
+from ledgerline.plans.invoice_reports import exact_medians
 from ledgerline.sources import csv_export as csv
+from ledgerline.streaming.sinks import latest_per_key, write_epoch
 from ledgerline.sources.tables import freeze, is_complete, materialize, read_model, read_source
 
 
@@ -170,3 +173,58 @@ def test_no_day_after_the_end(spark):
     organizations = spark.createDataFrame([(1, "2020-02-01T00:00:00Z")], "organization_id long, created_date string")
     days = organization_days(organizations, "2020-01-01", "2020-01-16")
     assert days.agg(F.max("dt")).first()[0] == dt.date(2020, 1, 16)
+
+
+def test_jump_after_flat_history_is_flagged(spark):
+    changes = [0] * 50 + [999_900]
+    rows = [(1, dt.date(2020, 1, 1) + dt.timedelta(k), 100 + c, 100, 1) for k, c in enumerate(changes)]
+    fact = spark.createDataFrame(rows, "organization_id long, dt date, total_simplified_balance_usd long, "
+                                 "total_previous_simplified_balance_usd long, total_simplified_balance_day_on_day_ratio long")
+    assert [r.dt for r in balance_anomaly_scores(fact).where("is_anomaly").collect()] == [rows[-1][1]]
+
+
+def test_medians_match_sorted_lists(spark):
+    values = {"a": [1, 2, 3, 4], "b": [5], "c": [7] * 10 + [1, 99], "d": list(range(5001))}
+    rows = spark.createDataFrame([(k, v) for k, some in values.items() for v in some], "k string, v long")
+    assert dict(map(tuple, exact_medians(rows, "k", "v").collect())) == {
+        k: sorted(some)[(len(some) - 1) // 2] for k, some in values.items()}
+
+
+def test_deliveries_merge_into_the_stored_table(spark, small, tmp_path):
+    lines = read_source(spark, small, "invoice_export_lines")
+    files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    where = str(tmp_path / "current")
+    for k, later in enumerate([False, True]):
+        part = lines.where((F.col("file_name") > files[len(files) // 2]) == F.lit(later))
+        part.write.parquet(str(tmp_path / str(k) / "invoice_export_lines.parquet"))
+        stepwise = jobs.invoice_export_upsert(spark, str(tmp_path / str(k)), where)
+    at_once = jobs.invoice_export_upsert(spark, small)
+    assert stepwise.exceptAll(at_once).count() == 0 and at_once.exceptAll(stepwise).count() == 0
+
+
+def test_extended_map_keeps_every_frozen_date(spark, small, tmp_path):
+    frozen = read_source(spark, small, "map_invoice_dates")
+    first = jobs.invoice_dates_map_extend(spark, small, str(tmp_path / "map"))
+    again = jobs.invoice_dates_map_extend(spark, small, str(tmp_path / "map"), seed=7)
+    assert first.where("not added").drop("added").exceptAll(frozen).count() == 0
+    assert first.where("not added").count() == frozen.count() and first.where("added").count() > 0
+    assert first.exceptAll(again).count() == 0 and again.count() == first.count()
+    parents = read_source(spark, small, "invoices").select("parent_invoice_id").distinct()
+    assert parents.exceptAll(first.select("parent_invoice_id")).count() == 0
+
+
+def test_receivables_add_up_to_the_fact(spark, small):
+    owed = {r[0]: r[1] for r in jobs.receivables_aging_by_organization(spark, small)
+            .groupBy("organization_id").agg(F.sum("amount_usd")).collect()}
+    total = sum(F.coalesce(f"total_{s}_amount_usd", F.lit(0)) for s in ("open", "pending", "processing"))
+    fact = jobs.organizations_daily_fact_build(spark, small).where("dt = '2021-06-30' and organization_id is not null")
+    for key, amount in fact.select("organization_id", total).collect():
+        assert abs(owed.get(key, 0) - amount) <= 5
+
+
+def test_latest_epoch_wins(spark, tmp_path):
+    table, schema = str(tmp_path / "epochs"), "k long, v long"
+    assert latest_per_key(spark, table, schema, ["k"]).count() == 0
+    for epoch, rows in enumerate([[(1, 1), (2, 1)], [(1, 2)]]):
+        write_epoch(spark.createDataFrame(rows, schema), table, epoch + 9)
+    assert sorted(map(tuple, latest_per_key(spark, table, schema, ["k"]).collect())) == [(1, 2), (2, 1)]
