@@ -35,6 +35,7 @@ from ledgerline.session import checkpoint_root
 
 COUNTERS = 1 << 20
 SLICE = 1 << 19
+CELLS = 1 << 20  # members of a list compared at once, times the list's length
 # A shingle's hash has 52 bits, which leaves 12 to sort the up to 4,096 texts of a slice apart.
 HASH_BITS = np.uint64(52)
 HASH = np.uint64(2**52 - 1)
@@ -215,8 +216,9 @@ def _links_between(percent: int):
     def run(table: pa.Table) -> pa.RecordBatch | None:
         ids, n, place, own = (table[c].to_numpy() for c in ("id", "n", "place", "component"))
         left, pairs = n - place, []  # shingles from the shared one on
-        for start in range(0, len(ids), 1024):
-            rows = slice(start, start + 1024)
+        step = max(1, CELLS // len(ids))
+        for start in range(0, len(ids), step):
+            rows = slice(start, start + step)
             need = -(-percent * (n[rows, None] + n) // (100 + percent))
             good = ((own[rows, None] != own) & (ids[rows, None] < ids) & _could_match(n[rows, None], n, percent)
                     & (np.minimum(left[rows, None], left) >= need))
