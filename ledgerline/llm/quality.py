@@ -62,6 +62,24 @@ def features(texts: pa.Array):
             statistics(data, offsets, starts, ends, numbers, distinct))
 
 
+@dataclass
+class SparseRows:
+    """Rows of word buckets and their values, laid end to end."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    buckets: np.ndarray
+    values: np.ndarray
+
+    def matrix(self, rows: np.ndarray, dense: np.ndarray) -> np.ndarray:
+        """The given rows in full, followed by their dense features."""
+        sizes = self.sizes[rows]
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[rows] - np.cumsum(sizes) + sizes, sizes)
+        full = np.zeros((len(rows), WORD_BUCKETS), np.float32)
+        full[np.repeat(np.arange(len(rows)), sizes), self.buckets[at]] = self.values[at]
+        return np.hstack([full, dense[rows]])
+
+
 @dataclass
 class FactorisationMachine:
     """Weights over word buckets followed by standardised dense features."""
@@ -88,23 +106,20 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
     @classmethod
-    def fit(cls, x: np.ndarray, dense: np.ndarray, labels: np.ndarray, steps: int = 800,
+    def fit(cls, words: SparseRows, dense: np.ndarray, labels: np.ndarray, steps: int = 800,
             batch: int = 128, rate: float = 0.01, decay: float = 1e-5, seed: int = 7) -> FactorisationMachine:
-        """Minimise the log loss with Adam over shuffled batches.
-
-        The last columns of ``x`` are overwritten with the standardised ``dense``.
-        """
+        """Minimise the log loss with Adam over shuffled batches; only a batch is held in full."""
         random = np.random.default_rng(seed)
         size = WORD_BUCKETS + dense.shape[1]
         model = cls(0.0, np.zeros(size, np.float32), random.normal(0, 0.02, (size, FACTORS)).astype(np.float32),
                     np.nan_to_num(dense).mean(0), np.nan_to_num(dense).std(0) + 1e-6)
-        x[:, WORD_BUCKETS:] = model.dense(dense)
+        dense = model.dense(dense).astype(np.float32)
         state = [np.zeros((size, FACTORS + 1), np.float32) for _ in range(2)]
-        step, batches = 0, max(1, len(x) // batch)
+        step, batches = 0, max(1, len(dense) // batch)
         for _ in range(-(-steps // batches)):
-            for rows in np.array_split(random.permutation(len(x)), batches):
+            for rows in np.array_split(random.permutation(len(dense)), batches):
                 step += 1
-                part, v = x[rows], model.factors
+                part, v = words.matrix(rows, dense), model.factors
                 sums = part @ v
                 squared = part ** 2
                 raw = model.bias + part @ model.weights + 0.5 * (sums ** 2 - squared @ v ** 2).sum(1)
@@ -160,11 +175,10 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str =
                                     np.zeros(size), np.ones(size))
     dense = np.array(rows["dense"].to_pylist(), np.float32)
     order = np.lexsort(dense.T)  # the same model whatever order the rows came in
-    matrix = np.zeros((rows.num_rows, WORD_BUCKETS + dense.shape[1]), np.float32)
     buckets, values = rows["buckets"].combine_chunks(), rows["values"].combine_chunks()
-    for k, row in enumerate(order.tolist()):
-        matrix[k, buckets[row].values.to_numpy()] = values[row].values.to_numpy()
-    return FactorisationMachine.fit(matrix, dense[order], rows["label"].to_numpy()[order])
+    bounds = buckets.offsets.to_numpy() - buckets.offsets[0].as_py()
+    found = SparseRows(bounds[:-1][order], np.diff(bounds)[order], buckets.flatten().to_numpy(), values.flatten().to_numpy())
+    return FactorisationMachine.fit(found, dense[order], rows["label"].to_numpy()[order])
 
 
 def score(docs: DataFrame, model: FactorisationMachine, keep: list[str], text: str = "text",
