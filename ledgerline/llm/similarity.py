@@ -15,7 +15,9 @@ compared with each other, so that no link between components is missed.
 
 Whole sets are large to shuffle.  Each set therefore also has a small histogram
 of its hashes.  Two sets differ by at least as many shingles as their histograms
-do, which rules most false candidates out before any whole set is moved.
+do, which rules most false candidates out before any whole set is moved.  A short
+histogram, the signature, travels with the members of lists that are compared
+with each other, so that only pairs it lets through leave the task.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ from ledgerline.session import checkpoint_root
 COUNTERS = 1 << 20
 SLICE = 1 << 19
 CELLS = 1 << 20  # members of a list compared at once, times the list's length
+PAIRS = 1 << 16  # signatures compared at once
+SIGNATURE = 64  # bytes
 # A shingle's hash has 52 bits, which leaves 12 to sort the up to 4,096 texts of a slice apart.
 HASH_BITS = np.uint64(52)
 HASH = np.uint64(2**52 - 1)
@@ -107,16 +111,20 @@ def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _histograms(numbers: np.ndarray, value: np.ndarray, n: np.ndarray) -> pa.Array:
-    """How many hashes of each set fall into each of up to ``n`` buckets, one byte a bucket.
+def _size_buckets(n: np.ndarray) -> np.ndarray:
+    """The largest power of two up to each size."""
+    return 1 << (np.frexp(np.maximum(n, 1))[1].astype(np.int64) - 1)
+
+
+def _histograms(numbers: np.ndarray, value: np.ndarray, buckets: np.ndarray) -> pa.Array:
+    """How many hashes of each set fall into each of its buckets, one byte a bucket.
 
     Buckets are a power of two.  Counts stop at 255, which only lets more pairs pass.
     """
-    buckets = 1 << (np.frexp(np.maximum(n, 1))[1].astype(np.int64) - 1)
     bounds = np.append(0, np.cumsum(buckets))
     cells = bounds[numbers] + (value & (buckets[numbers] - 1).astype(np.uint64)).astype(np.int64)
     counts = np.minimum(np.bincount(cells, minlength=bounds[-1]), 255).astype(np.uint8)
-    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(counts)])
+    return pa.Array.from_buffers(pa.binary(), len(buckets), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(counts)])
 
 
 def least_difference(a: np.ndarray, b: np.ndarray) -> int:
@@ -126,7 +134,7 @@ def least_difference(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _describe(docs: DataFrame, width: int) -> DataFrame:
-    """Per document the size of its set, a fingerprint of it in two halves and its histogram."""
+    """Per document the size of its set, a fingerprint of it in two halves, its histogram and signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE):
             numbers, value = shingle_sets(part["text"], width)
@@ -134,10 +142,11 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
             sums = [np.append(np.uint64(0), np.cumsum(mix(value ^ salt))) for salt in (np.uint64(1), SECOND)]
             keys = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
             n = np.diff(bounds)
-            yield pa.RecordBatch.from_arrays([part["id"], part["text_hash"], *map(pa.array, (n, *keys)), _histograms(numbers, value, n)],
-                                             ["id", "text_hash", "n", "key1", "key2", "histogram"])
+            bins = [_histograms(numbers, value, b) for b in (_size_buckets(n), np.full(len(n), SIGNATURE))]
+            yield pa.RecordBatch.from_arrays([part["id"], part["text_hash"], *map(pa.array, (n, *keys)), *bins],
+                                             ["id", "text_hash", "n", "key1", "key2", "histogram", "signature"])
 
-    return docs.mapInArrow(run, "id long, text_hash long, n long, key1 long, key2 long, histogram binary")
+    return docs.mapInArrow(run, "id long, text_hash long, n long, key1 long, key2 long, histogram binary, signature binary")
 
 
 def _selected(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -171,7 +180,7 @@ def _rare_shingles(docs: DataFrame, ids: DataFrame, counts, width: int, percent:
 
 
 def _id_filter(ids: DataFrame):
-    return ids.sparkSession.sparkContext.broadcast(fill_filter(ids.select(F.xxhash64("id").alias("hash")), False))
+    return ids.sparkSession.sparkContext.broadcast(fill_filter(ids.select(F.xxhash64("id").alias("hash")).distinct(), False))
 
 
 def _merge_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,10 +220,19 @@ def _could_match(n, other, percent: int):
     return (100 * n >= percent * other) & (100 * other >= percent * n)
 
 
+def _reaches(sizes, apart, percent: int):
+    """Whether two sets of ``sizes`` in all can match with ``apart`` shingles in one of them only.
+
+    They share (sizes - apart) / 2 of (sizes + apart) / 2.
+    """
+    return 100 * (sizes - apart) >= percent * (sizes + apart)
+
+
 def _links_between(percent: int):
     """Pairs of a list's members from different components that may still match."""
     def run(table: pa.Table) -> pa.RecordBatch | None:
         ids, n, place, own = (table[c].to_numpy() for c in ("id", "n", "place", "component"))
+        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE).astype(np.int16)
         left, pairs = n - place, []  # shingles from the shared one on
         step = max(1, CELLS // len(ids))
         for start in range(0, len(ids), step):
@@ -223,7 +241,14 @@ def _links_between(percent: int):
             good = ((own[rows, None] != own) & (ids[rows, None] < ids) & _could_match(n[rows, None], n, percent)
                     & (np.minimum(left[rows, None], left) >= need))
             a, b = np.nonzero(good)
-            pairs.append((ids[rows][a], ids[b]))
+            a += start
+            for k in range(0, len(a), PAIRS):
+                some, other = a[k:k + PAIRS], b[k:k + PAIRS]
+                apart = np.abs(signatures[some] - signatures[other]).sum(1, dtype=np.int64)
+                keep = _reaches(n[some] + n[other], apart, percent)
+                pairs.append((ids[some[keep]], ids[other[keep]]))
+        if not pairs:
+            return None
         a, b = (np.concatenate(side) for side in zip(*pairs))
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
     return run
@@ -243,9 +268,7 @@ def _plausible(pairs: DataFrame, described: DataFrame, percent: int) -> DataFram
             sizes = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
             apart = np.array([least_difference(*(np.frombuffer(batch[c][k].as_buffer(), np.uint8) for c in ("bins_a", "bins_b")))
                               for k in range(batch.num_rows)], np.int64)
-            # With d shingles in one set only, sets of s in all share (s - d) / 2 of (s + d) / 2.
-            keep = 100 * (sizes - apart) >= percent * (sizes + apart)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep))
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(_reaches(sizes, apart, percent)))
 
     bins = (described.where("n > 0 and id is not null").select("id", "n", "histogram", F.xxhash64("id").alias("hash"))
             .mapInArrow(select, "id long, n long, histogram binary"))
@@ -304,7 +327,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     counts = context.broadcast(shingle_counts(docs, width))
     described = _describe(docs, width).checkpoint()
     same = ["key1", "key2", "n"]
-    classes = described.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("id")).checkpoint()
+    classes = described.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("id"), F.first("signature").alias("signature")).checkpoint()
 
     named = docs.where("id is not null")
     lists = (_rare_shingles(named, classes, counts, width, percent)
@@ -322,7 +345,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     placed = (lists.select("shingle", "id", "n", "place").join(found, F.col("id") == F.col("node"), "left")
               .withColumn("component", F.coalesce("component", "id")).drop("node"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    between = map_groups(placed.join(mixed, "shingle", "left_semi"), ["shingle"], _links_between(percent), "a long, b long")
+    members = (placed.join(mixed, "shingle", "left_semi")
+               .join(classes.select("id", "signature"), "id"))
+    between = map_groups(members, ["shingle"], _links_between(percent), "a long, b long")
     links = links.unionByName(_verified(between.distinct(), named, described, width, percent))
 
     found = linked_components(links, "a", "b")

@@ -53,18 +53,23 @@ def test_repeated_passages_match_brute_force(docs, rows, empty):
     assert passages.remove_repeated_passages(empty, ["doc_id"]).count() == 0
 
 
-def test_similar_documents_match_brute_force(docs, rows, empty):
+def _similar_sets(rows):
+    """Each key with its set of shingles, and the least key that its links reach."""
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({k: k + 32 for k in range(65, 91)}))
         return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
     sets = [(r[0], shingles(r[1])) for r in rows if r[0] is not None]
+    links = [(a, b) for a, x in sets for b, y in sets if x and y and 100 * len(x & y) >= 80 * len(x | y)]
     least = {k: k for k, _ in sets}
     for _ in sets:
-        for a, x in sets:
-            for b, y in sets:
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    least[a] = least[b] = min(least[a], least[b])
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    return sets, least
+
+
+def test_similar_documents_match_brute_force(docs, rows, empty):
+    sets, least = _similar_sets(rows)
     found = similarity.similar_groups(docs).where("doc_id is not null").collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == sorted((k, len(x), least[k]) for k, x in sets)
     kept = similarity.keep_one_per_group(docs)
@@ -74,12 +79,27 @@ def test_similar_documents_match_brute_force(docs, rows, empty):
     assert similarity.similar_groups(empty).count() == 0
 
 
+def test_family_with_links_just_above_and_below_the_limit(spark):
+    """Made-up copies of one text, each with its own changed words: few are linked with any one of them."""
+    random, base = np.random.default_rng(9), [f"w{k}" for k in range(150)]
+    rows = []
+    for key in range(80):
+        words = list(base)
+        for place in random.integers(0, 150, random.integers(1, 5)):
+            words[place] = f"x{random.integers(0, 3)}"
+        rows.append((key, " ".join(words)))
+    sets, least = _similar_sets(rows)
+    assert 1 < len(set(least.values())) < 80
+    found = similarity.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == least
+
+
 def test_histograms_never_overstate_a_difference():
     random = np.random.default_rng(5)
     pool = random.integers(0, 2**52, 3000, dtype=np.uint64)
     sets = [np.unique(random.choice(pool, n)) for n in (1, 2, 7, 100, 900, 1100, 5000)] + [np.zeros(0, np.uint64)]
     n = np.array([len(x) for x in sets])
-    bins = similarity._histograms(np.repeat(np.arange(len(sets)), n), np.concatenate(sets), n)
+    bins = similarity._histograms(np.repeat(np.arange(len(sets)), n), np.concatenate(sets), similarity._size_buckets(n))
     bins = [np.frombuffer(b, np.uint8) for b in bins.to_pylist()]
     for a, x in zip(bins, sets):
         for b, y in zip(bins, sets):
