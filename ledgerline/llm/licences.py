@@ -1,14 +1,19 @@
-"""Find licence notices by comparing lines with known templates.
+"""Find licence notices by comparing runs of words with known templates.
 
 Both sides are normalised to lower-case words, and similarity is the Dice
-coefficient of their sets of word pairs.  A set that differs too much in size
-cannot reach the limit, so each template is listed under every size it allows
-and a line meets only the templates of its own size.  The templates are few and
-broadcast; documents are read once, in DataFrame expressions.
+coefficient of their sets of word pairs.  A run may start and end anywhere in a
+text, so line breaks, comment marks and surrounding sentences do not matter.
+
+A set that differs too much in size cannot reach the limit, so runs are at most
+as long as a template's largest set allows; repeated pairs count in that length.
+Each run that reaches the limit holds one of the template's telling words, so
+only stretches near those are compared.  Everything is a DataFrame expression
+over one row; documents are read once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -39,12 +44,14 @@ TEMPLATES = {
 }
 
 
-def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words; a single word is a pair with nothing."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    later = F.concat(F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))), F.array(F.lit("")))
-    pairs = F.zip_with(words, later, lambda a, b: F.when((b != "") | (F.size(words) == 1), F.concat_ws(" ", a, b)))
-    return F.array_distinct(F.array_compact(pairs))
+def split_words(text: Column) -> Column:
+    """The lower-case words of a text, in order."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def word_pairs(words: list[str]) -> list[str]:
+    """The distinct pairs of neighbouring words; a single word stands for itself."""
+    return list(dict.fromkeys(map(" ".join, zip(words, words[1:])))) or words
 
 
 def telling_words(templates: list[list[str]], limit: float) -> list[str]:
@@ -63,26 +70,89 @@ def telling_words(templates: list[list[str]], limit: float) -> list[str]:
     return sorted(chosen)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _template(licence: str, words: list[str], limit: float) -> Column:
+    """What the comparison needs of a template; ``reach`` is the length in words of its longest runs."""
+    pairs = word_pairs(words)
+    values = {"licence": F.lit(licence), "pairs": F.array(*map(F.lit, pairs)), "single": F.lit(len(words) == 1),
+              "telling": F.array(*map(F.lit, telling_words([pairs], limit))),
+              "reach": F.lit(int(len(words) * (2 - limit) / limit + 1e-9) + 1)}
+    return F.struct(*[v.alias(k) for k, v in values.items()])
+
+
+def _stretches(words: Column, told: Column, template: Column) -> Column:
+    """Stretches of two reaches near the template's telling words; a run belongs to the one in whose first half it starts."""
+    reach = template["reach"]
+    near = F.filter(told, lambda p: F.array_contains(template["telling"], p["word"]))
+    blocks = F.flatten(F.transform(near, lambda p: F.array(F.floor(p["at"] / reach) - 1, F.floor(p["at"] / reach))))
+    return F.transform(F.filter(F.array_distinct(blocks), lambda b: b >= 0), lambda b: F.struct(
+        (b * reach).cast("int").alias("start"), F.slice(words, (b * reach + 1).cast("int"), 2 * reach).alias("words")))
+
+
+def _runs(stretch: Column, template: Column, limit: float) -> Column:
+    """The best run from each start in a stretch, if it reaches the limit.
+
+    With s shared pairs among d, a run reaches it if 2s - limit * d is at least
+    limit times the template's size.  The run with the highest such gain is best.
+    """
+    expected, reach = template["pairs"], template["reach"]
+    size = F.size(expected)
+
+    def from_start(pairs: Column, at: Column) -> Column:
+        def best(run: Column) -> Column:
+            return _let(F.array_distinct(run), lambda distinct: _let(
+                F.array_max(F.transform(
+                    F.array_compact(F.transform(distinct, lambda p, k: F.when(~p.startswith(" "), k + 1))),
+                    lambda d, s: F.struct((2 * (s + 1) - limit * d).alias("gain"), (2 * (s + 1) / (d + size)).alias("dice"), d.alias("d")))),
+                lambda top: F.struct((-top["gain"]).alias("order"), (-top["dice"]).alias("less"), template["licence"].alias("licence"),
+                                     (stretch["start"] + at).alias("start"),
+                                     (stretch["start"] + at + F.array_position(run, F.get(distinct, top["d"] - 1)).cast("int")
+                                      - template["single"].cast("int")).alias("end"))))
+        return _let(F.slice(pairs, at + 1, reach), best)
+
+    def compare(pairs: Column) -> Column:
+        # Pairs that the template lacks are marked by a leading blank.
+        marked = F.transform(pairs, lambda p: F.when(F.array_contains(expected, p), p).otherwise(F.concat(F.lit(" "), p)))
+        return _let(marked, lambda m: F.filter(F.transform(
+            F.array_compact(F.transform(F.slice(m, 1, reach), lambda p, k: F.when(~p.startswith(" "), k))),
+            lambda at: from_start(m, at)), lambda run: -run["less"] >= limit))
+
+    pairs = F.transform(stretch["words"], lambda w, k: F.when(template["single"], w).otherwise(F.concat_ws(" ", w, F.get(stretch["words"], k + 1))))
+    return _let(pairs, lambda p: F.when(F.size(F.array_intersect(p, expected)) >= size * limit / (2 - limit) - 1e-9, compare(p)))
+
+
+def _apart(runs: Column) -> Column:
+    """The best runs of which no two share a word."""
+    return F.aggregate(F.array_sort(runs), F.slice(runs, 1, 0), lambda kept, run: F.when(
+        F.exists(kept, lambda k: (k["start"] <= run["end"]) & (run["start"] <= k["end"])), kept).otherwise(F.concat(kept, F.array(run))))
+
+
 def licence_matches(docs: DataFrame, key: str = "doc_id", text: str = "text", limit: float = 0.8,
                     templates: dict[str, list[str]] = TEMPLATES, separator: str = "\n") -> DataFrame:
-    """``key, line, licence, dice``: the best template of each line that reaches ``limit``.
+    """``key, line, licence, dice``: every notice that reaches ``limit``, with the line it starts on.
 
-    Lines count from 0.  Of equally good licences the first by name is given.
-    NULL, empty and wordless lines match nothing; repeated rows
-    report a line once.  Another ``separator`` (a pattern) cuts texts elsewhere.
+    Lines count from 0.  Notices do not overlap: the one that shares most with
+    its template is given, of equally good licences the first by name.
+    NULL, empty and wordless texts match nothing; repeated rows report a notice
+    once.  Another ``separator`` (a pattern) counts lines by other breaks.
     """
     known = docs.sparkSession.createDataFrame([(n, t) for n, texts in templates.items() for t in texts], "licence string, template string")
-    least = limit / (2 - limit)
-    known = known.select("licence", word_pairs(F.col("template")).alias("expected"))
-    told = [F.lower("content").contains(w) for w in telling_words([row[0] for row in known.select("expected").collect()], limit)]
-    known = (known
-             .withColumn("n", F.explode(F.sequence(F.ceil(F.size("expected") * least - 1e-9).cast("int"),
-                                                   F.floor(F.size("expected") / least + 1e-9).cast("int")))))
-    lines = (docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), separator, -1)).alias("line", "content"))
-             .where(reduce(or_, told))
-             .select("key", "line", word_pairs(F.col("content")).alias("pairs")).withColumn("n", F.size("pairs")))
-    dice = 2 * F.size(F.array_intersect("pairs", "expected")) / (F.size("pairs") + F.size("expected"))
-    found = (lines.join(F.broadcast(known), "n").withColumn("dice", dice).where(F.col("dice") >= limit)
-             .select("key", "line", F.struct((-F.col("dice")).alias("order"), "licence", "dice").alias("found")))
-    best = found.groupBy("key", "line").agg(F.min("found").alias("best"))
-    return best.select(F.col("key").alias(key), "line", "best.licence", "best.dice")
+    known = [(n, w) for n, w in known.select("licence", split_words(F.col("template"))).collect() if w]
+    telling = telling_words([word_pairs(w) for _, w in known], limit)
+    lines = F.transform(F.split(F.col(text), separator, -1), split_words)
+    found = (docs.where(reduce(or_, [F.lower(text).contains(w) for w in telling]))
+             .select(F.col(key).alias("key"), lines.alias("lines"))
+             .select("key", F.flatten("lines").alias("words"),
+                     F.flatten(F.transform("lines", lambda w, k: F.array_repeat(k, F.size(w)))).alias("line_of")))
+    told = F.array_compact(F.transform("words", lambda w, k: F.when(F.array_contains(F.array(*map(F.lit, telling)), w),
+                                                                    F.struct(w.alias("word"), k.alias("at")))))
+    runs = _let(told, lambda places: F.flatten(F.transform(F.array(*[_template(n, w, limit) for n, w in known]), lambda t: F.flatten(
+        F.array_compact(F.transform(_stretches(F.col("words"), places, t), lambda s: _runs(s, t, limit)))))))
+    found = found.select("key", "line_of", runs.alias("runs")).where(F.size("runs") > 0)
+    return (found.select("key", "line_of", F.explode(_apart(F.col("runs"))).alias("run"))
+            .select(F.col("key").alias(key), F.get("line_of", F.col("run.start")).alias("line"), "run.licence", (-F.col("run.less")).alias("dice"))
+            .distinct())

@@ -2,6 +2,7 @@
 
 import collections
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -158,6 +159,23 @@ def test_licences(spark, empty):
     assert licences.licence_matches(empty).count() == 0
 
 
+def test_licences_across_lines_and_within_paragraphs(spark):
+    # Made-up texts around the notices; growing lead-ins put their starts everywhere.
+    long = [(name, texts[-1]) for name, texts in licences.TEMPLATES.items() if name in ("MIT", "GPL-3.0", "BSD-3-Clause")]
+    rows, expected = [], []
+    for name, notice in long:
+        for width in (72, 80):
+            for lead in range(0, 200, 13):
+                expected.append((len(rows), 1, name, 1.0))
+                rows.append((len(rows), "word " * lead + "\n * " + "\n * ".join(textwrap.wrap(notice, width)) + "\nafter it"))
+    expected.append((len(rows), 0, "MIT", 1.0))
+    rows.append((len(rows), "Copyright 2020 Example Ltd. Released under the MIT License. All rights reserved by their owners."))
+    expected += [(len(rows), 0, "MIT", 1.0), (len(rows), 0, "CC-BY-4.0", 1.0), (len(rows), 1, "MIT", 1.0)]
+    rows.append((len(rows), "Released under the MIT License. Licensed under CC BY 4.0.\nLicensed under the MIT License."))
+    found = licences.licence_matches(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_boundary_tokens_follow_the_rule():
     tokens, sections = np.array([4, 9, 10]), np.array([5, 10])  # the second token has 1 byte in the first section
     assert token_counts.attribute(tokens, sections, "first").tolist() == [2, 1]
