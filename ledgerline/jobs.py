@@ -452,6 +452,6 @@ def balance_anomaly_scores(spark, base_dir, as_of=AS_OF) -> DataFrame:
 
 
 def invoice_failure_risk_model(spark, base_dir) -> DataFrame:
-    """Held-out invoices scored with a learned chance of ending failed."""
+    """Every invoice scored with a learned chance of ending failed."""
     (invoices,) = _tables(spark, base_dir, "invoices")
     return risk_model.failure_risk(invoices)

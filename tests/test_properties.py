@@ -138,6 +138,16 @@ def test_risk_model_beats_base_rate_on_held_out(spark, data_dir):
     assert result.model_log_loss < result.base_rate_log_loss
 
 
+def test_risk_model_scores_every_invoice(spark, small):
+    invoices = spark.read.parquet(f"{small}/invoices.parquet")
+    invoices = invoices.withColumn("status", F.when(F.col("invoice_id") % 7 > 0, F.col("status")))  # some made unlabelled
+    scored = risk_model.failure_risk(invoices).cache()
+    assert scored.where("failure_probability between 0 and 1").count() == invoices.count()
+    assert scored.where("failed is null").count() == invoices.where("status is null").count() > 0
+    judged = scored.where("held_out and failed is not null").count()
+    assert risk_model.log_loss(scored).first().held_out == judged < scored.count()
+
+
 def test_anomaly_scores_use_only_earlier_days(spark, small):
     scores = jobs.balance_anomaly_scores(spark, small)
     first_days = scores.where("history_days = 0")
