@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, licences, line_dedup, mixing, passages, quality, sharding, similarity, token_counts, vector_groups
+from ledgerline.llm import decontamination, licences, line_dedup, mixing, packing, passages, quality, sharding, similarity, token_counts, vector_groups
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -101,3 +101,13 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents without the passages of 200 bytes or more that occur elsewhere too."""
     found = passages.remove_repeated_passages(read_table(spark, sf_dir, "documents"), ["doc_id"])
     return found.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in training sequences of 2,048 tokens, with a checksum of its ids there."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    ranks = token_counts.RankTokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    tokenizer = packing.SequenceTokenizer(ranks, {"<|endoftext|>": 50256}, separator=1)
+    packed = packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer, ["doc_id"])
+    return packed.select("document.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
