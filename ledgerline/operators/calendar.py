@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 
 def as_date(value) -> Column:
-    """A date literal from a ``date``/ISO string, or today when ``None``."""
+    """A date column from a column, a ``date`` or an ISO string, or today when ``None``."""
+    if isinstance(value, Column):
+        return value
     if value is None:
         return F.current_date()
     if isinstance(value, str):

@@ -57,15 +57,15 @@ def fact_statuses(invoices: DataFrame, statuses: list[str] | None = None) -> lis
     return sorted(set(found) | {PAID, REFUNDED})
 
 
-def column_names(statuses: list[str]) -> list[str]:
+def column_names(statuses: list[str], stored: dict[str, str] | None = None) -> list[str]:
     """A column name part per status, in their order.
 
     Characters outside ``[A-Za-z0-9_]`` become ``_``.  Spark resolves columns
     without regard to case, so names that would clash get a number; ``paid``
-    and ``refunded`` always keep theirs.
+    and ``refunded`` always keep theirs, and so do ``stored`` statuses.
     """
-    names: dict[str, str] = {}
-    for status in sorted(statuses, key=lambda s: (s not in (PAID, REFUNDED), s)):
+    names = dict(stored or {})
+    for status in sorted(set(statuses) - set(names), key=lambda s: (s not in (PAID, REFUNDED), s)):
         plain = name = re.sub(r"[^A-Za-z0-9_]", "_", status)
         taken = {n.lower() for n in names.values()}
         number = 2
@@ -75,7 +75,37 @@ def column_names(statuses: list[str]) -> list[str]:
     return [names[s] for s in statuses]
 
 
-def daily_status_sums(dated: DataFrame, statuses: list[str]) -> DataFrame:
+def stored_statuses(fact: DataFrame) -> dict[str, str]:
+    """The statuses of a built fact with the names of their columns, from the columns' metadata."""
+    found = {}
+    for field in fact.schema:
+        if field.name.startswith("daily_") and field.name.endswith("_amount_usd"):
+            name = field.name[len("daily_"):-len("_amount_usd")]
+            found[field.metadata.get("status", name)] = name
+    return found
+
+
+def label_statuses(fact: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The fact's columns in order, those of daily amounts with their status as metadata."""
+    status = {daily_col(name): s for s, name in names.items()}
+    return fact.select(*[F.col(c).alias(c, metadata={"status": status[c]}) if c in status else F.col(c)
+                         for c in fact_columns([names[s] for s in sorted(names)])])
+
+
+def add_statuses(fact: DataFrame, names: dict[str, str]) -> DataFrame:
+    """``fact`` with columns for all of ``names``; missing ones hold what no invoices of that status give.
+
+    That is 0, but NULL for the previous total of an organization's first day,
+    the only one on which those of paid and refunded are both NULL.
+    """
+    stored, zero = stored_statuses(fact), F.lit(0).cast("decimal(18,2)")
+    later = F.col(previous_col(PAID)).isNotNull() | F.col(previous_col(REFUNDED)).isNotNull()
+    missing = {c: value for status, s in names.items() if status not in stored
+               for c, value in ((daily_col(s), zero), (total_col(s), zero), (previous_col(s), F.when(later, zero)))}
+    return label_statuses(fact.withColumns(missing) if missing else fact, names)
+
+
+def daily_status_sums(dated: DataFrame, statuses: list[str], names: list[str] | None = None) -> DataFrame:
     """One row per (organization_id, dt) with invoices: rounded USD sum per status.
 
     Cells follow ``round(sum(case when status = s then amount * fx_rate else
@@ -84,7 +114,7 @@ def daily_status_sums(dated: DataFrame, statuses: list[str]) -> DataFrame:
     """
     usd = to_usd("amount", "fx_rate")
     sums = [round_cents(conditional_sum(F.col("status") == F.lit(s), usd)).alias(daily_col(name))
-            for s, name in zip(statuses, column_names(statuses))]
+            for s, name in zip(statuses, names or column_names(statuses))]
     return (dated.where(F.col("organization_id").isNotNull() & F.col("random_date").isNotNull())
             .groupBy("organization_id", F.col("random_date").alias("dt"))
             .agg(*sums, F.lit(True).alias(_MARK)))
@@ -117,7 +147,7 @@ def organization_days(organizations: DataFrame, start, as_of, partitions: int |
 
 
 def daily_rows(invoices: DataFrame, organizations: DataFrame, date_map: DataFrame, statuses: list[str],
-               start, as_of, from_day=None, partitions: int | None = None) -> DataFrame:
+               start, as_of, from_day=None, partitions: int | None = None, names: list[str] | None = None) -> DataFrame:
     """The dense grid with its daily status amounts and daily balance.
 
     ``dt, organization_id, daily_<s>..., daily_simplified_balance_usd``,
@@ -125,7 +155,7 @@ def daily_rows(invoices: DataFrame, organizations: DataFrame, date_map: DataFram
     after it are produced (the tail that an incremental refresh recomputes).
     """
     spark = invoices.sparkSession
-    names = column_names(statuses)
+    names = names or column_names(statuses)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     dated = attach_dates(
         invoices.select("parent_invoice_id", "organization_id", "status", "amount", "fx_rate"),
@@ -133,10 +163,9 @@ def daily_rows(invoices: DataFrame, organizations: DataFrame, date_map: DataFram
     if from_day is not None:
         lower = as_date(from_day)
         dated = dated.where(F.col("random_date") >= lower)
-    daily = daily_status_sums(dated, statuses).repartition(n, "organization_id")
-    grid = organization_days(organizations, start, as_of, n)
-    if from_day is not None:
-        grid = grid.where(F.col("dt") >= as_date(from_day))
+    daily = daily_status_sums(dated, statuses, names).repartition(n, "organization_id")
+    first = as_date(start) if from_day is None else F.greatest(as_date(start), as_date(from_day))
+    grid = organization_days(organizations, first, as_of, n)
     joined = grid.join(daily, ["organization_id", "dt"], "left")
     filled = [F.when(F.col(_MARK).isNull(), F.lit(0).cast("decimal(18,2)"))
                .otherwise(F.col(daily_col(s))).alias(daily_col(s)) for s in names]
@@ -221,7 +250,7 @@ def organization_totals(invoices: DataFrame, organizations: DataFrame, date_map:
 
 def organization_daily(invoices: DataFrame, organizations: DataFrame, date_map: DataFrame,
                        start=SPINE_START, as_of=None, statuses: list[str] | None = None,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None, names: list[str] | None = None) -> DataFrame:
     """Build the daily fact (``3S + 6`` columns) from raw tables.
 
     ``organizations`` may be the raw table or the dimension; only
@@ -231,8 +260,9 @@ def organization_daily(invoices: DataFrame, organizations: DataFrame, date_map:
     grid (the session's shuffle partitions when omitted).
     """
     statuses = fact_statuses(invoices, statuses)
-    daily = daily_rows(invoices, organizations, date_map, statuses, start, as_of, partitions=partitions)
-    return with_running_totals(daily, column_names(statuses))
+    names = column_names(statuses) if names is None else names
+    daily = daily_rows(invoices, organizations, date_map, statuses, start, as_of, partitions=partitions, names=names)
+    return label_statuses(with_running_totals(daily, names), dict(zip(statuses, names)))
 
 
 def refresh_tail(stored: DataFrame, invoices: DataFrame, organizations: DataFrame, date_map: DataFrame,
@@ -242,25 +272,17 @@ def refresh_tail(stored: DataFrame, invoices: DataFrame, organizations: DataFram
 
     Rows before ``previous_end - (days_to_reload - 1)`` are kept as stored;
     later days are recomputed from the current inputs, with running totals
-    continued from each organization's last kept row.  Statuses that appear
-    since the stored build get columns that are 0 on the kept rows.
+    continued from each organization's last kept row.  Stored statuses keep their
+    columns; new ones get columns as in :func:`add_statuses` on the kept rows.
     """
     end = previous_end if isinstance(previous_end, _dt.date) else _dt.date.fromisoformat(str(previous_end))
     cut = end - _dt.timedelta(days=days_to_reload - 1)
-    stored_names = [c[len("daily_"):-len("_amount_usd")] for c in stored.columns
-                    if c.startswith("daily_") and c.endswith("_amount_usd")]
-    found = fact_statuses(invoices)
-    present = {n.lower() for n in column_names(found)}
-    statuses = sorted([*found, *(n for n in stored_names if n.lower() not in present)])
-    names = column_names(statuses)
-    kept = stored.where(F.col("dt") < F.lit(cut))
-    zero = F.lit(0).cast("decimal(18,2)")
-    for s in names:
-        if s not in stored_names:
-            kept = kept.withColumns({daily_col(s): zero, total_col(s): zero, previous_col(s): zero})
+    stored_names = stored_statuses(stored)
+    statuses = sorted({*fact_statuses(invoices), *stored_names})
+    names = column_names(statuses, stored_names)
+    kept = add_statuses(stored.where(F.col("dt") < F.lit(cut)), dict(zip(statuses, names)))
     base = kept.where(F.col("dt") == F.lit(cut - _dt.timedelta(days=1)))
     tail = daily_rows(invoices, organizations, date_map, statuses, start, as_of, from_day=cut,
-                      partitions=partitions)
+                      partitions=partitions, names=names)
     recomputed = with_running_totals(tail, names, base)
-    cols = fact_columns(names)
-    return kept.select(*cols).unionByName(recomputed.select(*cols))
+    return kept.unionByName(recomputed)

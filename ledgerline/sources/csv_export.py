@@ -23,9 +23,9 @@ RATE_COLUMNS = ["fx_rate", "fx_rate_payment"]
 TEXT_COLUMNS = ["type", "status", "currency", "payment_currency", "payment_method"]
 MAX_CHUNK_BYTES = 249 * 1024 * 1024
 
-_INTEGER = r"^[-+]?[0-9]+$"
-_MONEY = r"^[-+]?[0-9]+(\.[0-9]{1,2})?$"
-_RATE = r"^[-+]?[0-9]+(\.[0-9]{1,8})?$"
+_INTEGER = r"^[-+]?[0-9]+\z"
+_MONEY = r"^[-+]?[0-9]+(\.[0-9]{1,2})?\z"
+_RATE = r"^[-+]?[0-9]+(\.[0-9]{1,8})?\z"
 
 
 def _field(i: int) -> Column:
@@ -55,7 +55,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``first_line`` / ``blank`` (never reported); other reasons are header,
     field_count, bad_number and bad_text, the first that applies.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     with_fields = lines.withColumn("__text", text).withColumn("__fields", _once(F.split(F.col("__text"), ",", -1)))
     index = {c: i for i, c in enumerate(INVOICE_COLUMNS)}
     numbers_ok = F.lit(True)
