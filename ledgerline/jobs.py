@@ -36,6 +36,8 @@ from ledgerline.operators import checks as C
 from ledgerline.schemas import DAILY_BALANCE, INVOICE_COLUMNS, PREVIOUS_BALANCE, RATIO, TOTAL_BALANCE
 from ledgerline.session import configure, fresh_location
 from ledgerline.sources import csv_export as csv
+from ledgerline.sources.csv_folder import load_csv_folder, write_line_files
+from ledgerline.sources.table_set import TableSet
 from ledgerline.sources.tables import freeze, is_complete, materialize, read_model, read_source
 
 AS_OF = dt.date(2021, 6, 30)
@@ -367,6 +369,13 @@ def invoice_csv_ingest(spark, base_dir, location=None) -> DataFrame:
     return materialize(good, f"{location}/invoices")
 
 
+def invoice_csv_folder_load(spark, base_dir, location=None) -> DataFrame:
+    """Write the recorded export lines as the CSV files they were, then load that folder; one row per file."""
+    location = location or fresh_location(spark, "invoice_csv_folder")
+    folder = write_line_files(_export_lines(spark, base_dir), fresh_location(spark, "invoice_csv_files") + "/files")
+    return load_csv_folder(TableSet(spark, location), folder)
+
+
 def invoice_csv_quarantine(spark, base_dir, location=None) -> DataFrame:
     """Every export line that cannot be loaded, with where it came from and why."""
     _, bad = csv.load_invoice_lines(_export_lines(spark, base_dir))

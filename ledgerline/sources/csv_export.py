@@ -10,11 +10,12 @@ the first reason that applies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.keys import earliest_per_key
 from ledgerline.schemas import INVOICE_COLUMNS, INVOICES
+from ledgerline.session import fresh_location
 
 HEADER = ",".join(c.upper() for c in INVOICE_COLUMNS)
 ID_COLUMNS = ["invoice_id", "parent_invoice_id", "transaction_id", "organization_id"]
@@ -143,17 +144,23 @@ def export_csv_chunks(invoices: DataFrame, path: str, max_bytes: int = MAX_CHUNK
             .select("file_name", "rows", "bytes"))
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV export files from disk as ``file_name, line_number, line``.
+def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read CSV export files from disk as ``file_name, line_number, line``; the name is the file's full path.
 
-    Each file is read whole (a chunk is bounded by the export size) so that
-    lines keep their exact 1-based numbers; files are spread over tasks.
+    Large files are read in splits by several tasks.  The lines of a split are
+    numbered in order, and the lines of the splits before it are added.  Lines
+    end at line feeds only.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("__pos", "line")).select(
-        "file_name", (F.col("__pos") + 1).cast("bigint").alias("line_number"), "line")
+    place = F.monotonically_increasing_id().alias("place")
+    staged = fresh_location(spark, "export_lines") + "/lines"
+    (spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+     .select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"), place,
+             F.col("value").alias("line")).write.parquet(staged))
+    lines = spark.read.parquet(staged)
+    splits = lines.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
+    return (lines.join(splits.withColumn("before", before), ["file_name", "split"])
+            .select("file_name", (F.col("place") - F.col("first") + F.col("before") + 1).alias("line_number"), "line"))
 
 
 def load_invoice_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

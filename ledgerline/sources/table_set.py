@@ -70,9 +70,11 @@ class TableSet:
         self._parts[table, ""] = folder, rows.schema.json()
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` as a new part."""
-        self._parts[table, uuid.uuid4().hex] = self._write(table, rows), rows.schema.json()
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` as a new part; return them as stored."""
+        part = uuid.uuid4().hex
+        self._parts[table, part] = self._write(table, rows), rows.schema.json()
+        return self.frames(table, [part])[0]
 
     def replace_parts(self, table: str, rows: DataFrame, part: str) -> None:
         """Replace the parts that occur in the column ``part``, which is not stored."""
