@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.graph import clusters, connected_components
-from ledgerline.plans import anomalies, risk_model
+from ledgerline.plans import anomalies, refresh, risk_model
 from ledgerline.plans import dimension as dim
 from ledgerline.plans import invoice_reports as inv
 from ledgerline.plans import quality
@@ -41,6 +41,7 @@ from ledgerline.sources.table_set import TableSet
 from ledgerline.sources.tables import freeze, is_complete, materialize, read_model, read_source
 
 AS_OF = dt.date(2021, 6, 30)
+YEAR_END = dt.date(2021, 12, 31)
 LOAD_TS = dt.datetime(2021, 7, 1, 0, 0, 0)
 SEED = 42
 START = dt.date.fromisoformat(SPINE_START)
@@ -446,6 +447,36 @@ def billing_refresh_end_to_end(spark, base_dir, as_of=AS_OF, load_ts=LOAD_TS, se
     return summary
 
 
+def billing_repeated_refresh(spark, base_dir, end_days=(AS_OF, YEAR_END), load_ts=LOAD_TS, seed=SEED, location=None) -> DataFrame:
+    """Refresh all billing tables in one place for one end day after another; return the history of their checks."""
+    location = location or fresh_location(spark, "billing_tables")
+    for as_of in end_days:
+        tables = TableSet(spark, location)
+        refresh.refresh_tables(tables, *_tables(spark, base_dir, "invoices", "organizations", "map_invoice_dates"),
+                               as_of, load_ts, seed, f"refresh__{as_of}", START)
+        tables.commit()
+    return TableSet(spark, location).read(refresh.HISTORY)
+
+
+def failed_check_records(spark, base_dir, as_of=YEAR_END, load_ts=LOAD_TS, seed=SEED,
+                         run_id="manual__2022-01-01T00:00:00+00:00", location=None) -> DataFrame:
+    """Refresh the billing tables and return the records that break a data-quality rule, stored with the alerts."""
+    tables = TableSet(spark, location or fresh_location(spark, "failed_checks"))
+    refresh.refresh_tables(tables, *_tables(spark, base_dir, "invoices", "organizations", "map_invoice_dates"),
+                           as_of, load_ts, seed, run_id, START)
+    tables.commit()
+    return tables.read(refresh.RECORDS)
+
+
+def invoice_delivery_end_to_end(spark, base_dir, start=START, as_of=YEAR_END, load_ts=LOAD_TS, seed=SEED,
+                                run_id="delivery__2022-01-01T00:00:00+00:00", location=None) -> DataFrame:
+    """Take the recorded export files through loading, merging, dating, the refresh, checks and alerts."""
+    folder = write_line_files(_export_lines(spark, base_dir), fresh_location(spark, "delivery") + "/files")
+    tables = TableSet(spark, location or fresh_location(spark, "delivered_billing"))
+    return refresh.take_delivery(tables, folder, *_tables(spark, base_dir, "invoices", "organizations", "map_invoice_dates"),
+                                 as_of, load_ts, seed, run_id, start)
+
+
 # --- graph and scoring ------------------------------------------------------------
 
 def organization_clusters_by_shared_parents(spark, base_dir) -> DataFrame:

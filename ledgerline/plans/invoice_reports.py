@@ -178,23 +178,18 @@ def daily_status_amounts(dated: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("invoices")))
 
 
-def fact_reconciliation(invoices: DataFrame, date_map: DataFrame, organizations: DataFrame,
-                        start, as_of) -> DataFrame:
-    """Per status and outcome: how raw invoice USD reaches (or misses) the fact.
+def with_outcomes(invoices: DataFrame, date_map: DataFrame, organizations: DataFrame, start, as_of) -> DataFrame:
+    """``invoices`` with the ``random_date`` of their parent and their ``outcome`` in the daily fact.
 
-    Every invoice with a status gets one outcome: counted, null_parent,
-    unmapped_parent, null_date, no_organization, before_start or after_end.
-    The map and the organizations are each reduced to one row per key before
-    the left joins, so no invoice is multiplied.
+    The first that applies of null_parent, unmapped_parent, null_date,
+    no_organization, before_start and after_end, else counted.  The map and the
+    organizations are each reduced to one row per key before the left joins, so
+    no invoice is multiplied.
     """
     mapping = (date_map.where(F.col("parent_invoice_id").isNotNull())
                .groupBy("parent_invoice_id")
                .agg(F.count(F.lit(1)).alias("__copies"), F.min("random_date").alias("random_date")))
     created = organization_creation(organizations).select("organization_id", "created_day")
-    rows = (invoices.where(F.col("status").isNotNull())
-            .select("parent_invoice_id", "organization_id", "status", "amount", "fx_rate")
-            .join(mapping, "parent_invoice_id", "left")
-            .join(created, "organization_id", "left"))
     first = F.greatest(F.col("created_day"), F.lit(start).cast("date"))
     outcome = (F.when(F.col("parent_invoice_id").isNull(), F.lit("null_parent"))
                 .when(F.col("__copies").isNull(), F.lit("unmapped_parent"))
@@ -203,8 +198,17 @@ def fact_reconciliation(invoices: DataFrame, date_map: DataFrame, organizations:
                 .when(F.col("random_date") < first, F.lit("before_start"))
                 .when(F.col("random_date") > F.lit(as_of).cast("date"), F.lit("after_end"))
                 .otherwise(F.lit("counted")))
+    return (invoices.join(mapping, "parent_invoice_id", "left").join(created, "organization_id", "left")
+            .select(*invoices.columns, "random_date", outcome.alias("outcome")))
+
+
+def fact_reconciliation(invoices: DataFrame, date_map: DataFrame, organizations: DataFrame,
+                        start, as_of) -> DataFrame:
+    """Per status and outcome: how raw invoice USD reaches (or misses) the fact."""
+    rows = (invoices.where(F.col("status").isNotNull())
+            .select("parent_invoice_id", "organization_id", "status", "amount", "fx_rate"))
     usd = round_cents(to_usd())
-    return (rows.groupBy("status", outcome.alias("outcome"))
+    return (with_outcomes(rows, date_map, organizations, start, as_of).groupBy("status", "outcome")
             .agg(F.count(F.lit(1)).alias("invoices"),
                  F.coalesce(F.sum(usd), F.lit(0)).cast("decimal(38,2)").alias("amount_usd")))
 
