@@ -10,14 +10,17 @@ are never built.
 
 Documents with equal sets form one class and are compared once.  A list of m
 candidates is first linked through one member, which takes m - 1 comparisons
-instead of all pairs.  Members that this leaves in different components are then
-compared with each other, so that no link between components is missed.
+instead of all pairs.  Members that this leaves in different components may still
+be linked with each other.  Few such pairs are compared one by one.  Lists with
+many pairs connect their members into families instead, which are dealt into
+blocks of bounded size.  A task with the whole sets of two blocks builds their
+inverted lists, merges the short ones of each set, probes the long ones by binary
+search, and returns no more links than it takes to connect its documents.
 
 Whole sets are large to shuffle.  Each set therefore also has a small histogram
 of its hashes.  Two sets differ by at least as many shingles as their histograms
 do, which rules most false candidates out before any whole set is moved.  A short
-histogram, the signature, travels with the members of lists that are compared
-with each other, so that only pairs it lets through leave the task.
+histogram, the signature, travels with the members of lists.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ COUNTERS = 1 << 20
 SLICE = 1 << 19
 CELLS = 1 << 20  # members of a list compared at once, times the list's length
 PAIRS = 1 << 16  # signatures compared at once
+BLOCK = 1 << 21  # shingles of a block
+DENSE = 4  # pairs a member, up to which a list's pairs are compared one by one
 SIGNATURE = 64  # bytes
 # A shingle's hash has 52 bits, which leaves 12 to sort the up to 4,096 texts of a slice apart.
 HASH_BITS = np.uint64(52)
@@ -156,12 +161,12 @@ def _selected(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator
         yield from slices([some], "text", SLICE)
 
 
-def _rare_shingles(docs: DataFrame, ids: DataFrame, counts, width: int, percent: int) -> DataFrame:
+def _rare_shingles(docs: DataFrame, ids: DataFrame, counts: np.ndarray, shared: _Shared, width: int, percent: int) -> DataFrame:
     """The first shingles of each document in ``ids``, by a common order that puts rare ones first.
 
     They are all but those that a match may lack, and one.
     """
-    wanted = _id_filter(ids)
+    wanted, counts = shared.send_ids(ids), shared.send(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = np.ceil(np.log2(counts.value + 1.0) * 2).astype(np.uint64) << np.uint64(44)
@@ -179,8 +184,26 @@ def _rare_shingles(docs: DataFrame, ids: DataFrame, counts, width: int, percent:
     return docs.mapInArrow(run, "shingle long, id long, n long, place long")
 
 
-def _id_filter(ids: DataFrame):
-    return ids.sparkSession.sparkContext.broadcast(fill_filter(ids.select(F.xxhash64("id").alias("hash")).distinct(), False))
+class _Shared:
+    """Values that all executors need for some steps, and drop once those are stored.
+
+    A step that is run again after the loss of an executor gets them again.
+    """
+
+    def __init__(self, context):
+        self.context, self.sent = context, []
+
+    def send(self, value):
+        self.sent.append(self.context.broadcast(value))
+        return self.sent[-1]
+
+    def send_ids(self, ids: DataFrame):
+        """A filter that admits the ids."""
+        return self.send(fill_filter(ids.select(F.xxhash64("id").alias("hash")).distinct(), False))
+
+    def drop(self) -> None:
+        while self.sent:
+            self.sent.pop().unpersist()
 
 
 def _merge_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,11 +252,16 @@ def _reaches(sizes, apart, percent: int):
 
 
 def _links_between(percent: int):
-    """Pairs of a list's members from different components that may still match."""
+    """Pairs of a list's members from different components that may still match.
+
+    Of a list with more than ``DENSE`` pairs a member, only ties are returned: each
+    member in a pair with the first of them.
+    """
     def run(table: pa.Table) -> pa.RecordBatch | None:
         ids, n, place, own = (table[c].to_numpy() for c in ("id", "n", "place", "component"))
         signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE).astype(np.int16)
-        left, pairs = n - place, []  # shingles from the shared one on
+        left, pairs, found = n - place, [], 0  # shingles from the shared one on
+        tied = np.zeros(len(ids), bool)
         step = max(1, CELLS // len(ids))
         for start in range(0, len(ids), step):
             rows = slice(start, start + step)
@@ -244,19 +272,85 @@ def _links_between(percent: int):
             a += start
             for k in range(0, len(a), PAIRS):
                 some, other = a[k:k + PAIRS], b[k:k + PAIRS]
+                if found > DENSE * len(ids):
+                    new = ~(tied[some] & tied[other])
+                    some, other = some[new], other[new]
                 apart = np.abs(signatures[some] - signatures[other]).sum(1, dtype=np.int64)
                 keep = _reaches(n[some] + n[other], apart, percent)
-                pairs.append((ids[some[keep]], ids[other[keep]]))
-        if not pairs:
+                some, other = some[keep], other[keep]
+                tied[some] = tied[other] = True
+                found += len(some)
+                if found <= DENSE * len(ids):
+                    pairs.append((ids[some], ids[other]))
+        if not found:
             return None
+        dense = found > DENSE * len(ids)
+        if dense:
+            members = ids[tied]
+            pairs = [(np.full(len(members) - 1, members[0]), members[1:])]
         a, b = (np.concatenate(side) for side in zip(*pairs))
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), dense))], ["a", "b", "dense"])
     return run
 
 
-def _plausible(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+def _connecting_links(percent: int):
+    """Links between a family's members in two blocks, as many as it takes to connect what is linked."""
+    def run(table: pa.Table) -> pa.RecordBatch | None:
+        ids, component, block, low, high = (table[c].to_numpy().copy() for c in ("id", "component", "block", "low", "high"))
+        sets = table["shingles"].combine_chunks()
+        bounds, values = sets.offsets.to_numpy(), sets.values.to_numpy().view(np.uint64)
+        values, bounds = values[bounds[0]:bounds[-1]], bounds - bounds[0]
+        n = np.diff(bounds).astype(np.int64)
+        order = np.argsort(values, kind="stable")
+        holders, lists = np.repeat(np.arange(len(ids)), n)[order], values[order]
+        starts = np.flatnonzero(np.append(True, lists[1:] != lists[:-1]))
+        lengths, own_list = np.diff(np.append(starts, len(lists))), np.empty(len(lists), np.int64)
+        own_list[order] = np.repeat(np.arange(len(starts)), lengths)
+        links = []
+        for x in range(len(ids)):
+            mine = np.arange(bounds[x], bounds[x + 1])
+            mine = mine[np.argsort(lengths[own_list[mine]], kind="stable")]
+            # A match shares at least so many shingles that it is in one of the short lists.
+            short = int(n[x] + (-percent * n[x]) // 100 + 1)
+            merged = own_list[mine[:short]]
+            size = lengths[merged]
+            inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            shared = np.bincount(holders[np.repeat(starts[merged], size) + inside], minlength=x)[:x]
+            others = np.flatnonzero(shared)
+            others = others[(component[others] != component[x]) & _could_match(n[others], n[x], percent)
+                            & ((low[x] == high[x]) | (block[others] != block[x]))]
+            probes = np.sort(values[mine[short:]])
+            for y in others[np.argsort(-shared[others], kind="stable")]:
+                if component[y] != component[x]:
+                    other = values[bounds[y]:bounds[y + 1]]
+                    at = np.minimum(np.searchsorted(other, probes), n[y] - 1)
+                    both = shared[y] + np.count_nonzero(other[at] == probes)
+                    if 100 * both >= percent * (n[x] + n[y] - both):
+                        links.append((ids[x], ids[y]))
+                        component[component == component[y]] = component[x]
+        if not links:
+            return None
+        return pa.RecordBatch.from_arrays([pa.array(side) for side in np.array(links, np.int64).T], ["a", "b"])
+    return run
+
+
+def _family_links(families: DataFrame, placed: DataFrame, sizes: DataFrame, docs: DataFrame, shared: _Shared, width: int, percent: int) -> DataFrame:
+    """The links that connect different components (``node, component`` in ``placed``) of each family."""
+    members = (families.select(F.col("node").alias("id"), F.col("component").alias("family"))
+               .join(sizes, "id").join(placed, F.col("id") == F.col("node"), "left")
+               .withColumn("component", F.coalesce("component", "id")).drop("node").checkpoint())
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    dealt = (members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .join(_whole_sets(docs, members.select("id"), shared, width), "id")
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "id", "component", "shingles"))
+    return map_groups(dealt, ["family", "low", "high"], _connecting_links(percent), "a long, b long").checkpoint()
+
+
+def _plausible(pairs: DataFrame, described: DataFrame, shared: _Shared, percent: int) -> DataFrame:
     """The pairs whose histograms do not rule the limit out."""
-    wanted = _id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    wanted = shared.send_ids(pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -276,10 +370,11 @@ def _plausible(pairs: DataFrame, described: DataFrame, percent: int) -> DataFram
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(run, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, shared: _Shared, width: int, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the limit."""
-    pairs = _plausible(pairs.checkpoint(), described, percent).checkpoint()
-    sets = _whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), width).checkpoint()
+    pairs = _plausible(pairs.checkpoint(), described, shared, percent).checkpoint()
+    sets = _whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), shared, width).checkpoint()
+    shared.drop()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -298,9 +393,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, width: in
     return joined.mapInArrow(run, "a long, b long").checkpoint()
 
 
-def _whole_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, ids: DataFrame, shared: _Shared, width: int) -> DataFrame:
     """The sorted shingles of the documents in ``ids``; texts are read again, not shuffled."""
-    wanted = _id_filter(ids)
+    wanted = shared.send_ids(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _selected(batches, wanted.value):
@@ -321,25 +416,26 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     linked with each other, and so are NULL keys with what equals them in text.
     """
     checkpoint_root(docs.sparkSession)
-    context = docs.sparkSession.sparkContext
+    shared = _Shared(docs.sparkSession.sparkContext)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     docs = docs.withColumns({"text_hash": F.xxhash64("text"), "hash": F.xxhash64("id")})
-    counts = context.broadcast(shingle_counts(docs, width))
+    counts = shingle_counts(docs, width)
     described = _describe(docs, width).checkpoint()
     same = ["key1", "key2", "n"]
     classes = described.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("id"), F.first("signature").alias("signature")).checkpoint()
 
     named = docs.where("id is not null")
-    lists = (_rare_shingles(named, classes, counts, width, percent)
+    lists = (_rare_shingles(named, classes, counts, shared, width, percent)
              .repartition("shingle").withColumn("draw", F.xxhash64("id", F.pmod("shingle", F.lit(3))))
              .sortWithinPartitions("shingle", "draw").drop("draw")
              .mapInArrow(_merge_lists, "shingle long, id long, n long, place long, hub long, hub_n long, hub_place long").checkpoint())
+    shared.drop()
     n, hub_n = F.col("n"), F.col("hub_n")
     need = F.ceil(percent * (n + hub_n) / (100 + percent) - 1e-9)
     first = (lists.where(_could_match(n, hub_n, percent) & (F.col("id") != F.col("hub"))
                          & (F.least(n - F.col("place"), hub_n - F.col("hub_place")) >= need))
              .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-    links = _verified(first, named, described, width, percent)
+    links = _verified(first, named, described, shared, width, percent)
 
     found = linked_components(links, "a", "b")
     placed = (lists.select("shingle", "id", "n", "place").join(found, F.col("id") == F.col("node"), "left")
@@ -347,8 +443,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     members = (placed.join(mixed, "shingle", "left_semi")
                .join(classes.select("id", "signature"), "id"))
-    between = map_groups(members, ["shingle"], _links_between(percent), "a long, b long")
-    links = links.unionByName(_verified(between.distinct(), named, described, width, percent))
+    between = map_groups(members, ["shingle"], _links_between(percent), "a long, b long, dense boolean").distinct().checkpoint()
+    families = linked_components(between.where("dense"), "a", "b")
+    links = (links.unionByName(_verified(between.where("not dense").select("a", "b"), named, described, shared, width, percent))
+             .unionByName(_family_links(families, found, classes.select("id", "n"), named, shared, width, percent)))
+    shared.drop()
 
     found = linked_components(links, "a", "b")
     component = F.coalesce("component", "least")
