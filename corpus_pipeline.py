@@ -11,8 +11,13 @@ from ledgerline.llm import decontamination, jobs, mixing, quality, sharding, sim
 from ledgerline.session import checkpoint_root
 
 
+# Texts are much longer than the rows that Spark's default of 10,000 a batch is meant for.
+TEXTS_PER_BATCH = 2000
+
+
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score reaches the threshold."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     model = quality.train(docs, jobs.read_table(spark, sf_dir, "labels"))
     return (quality.score(docs, model, docs.columns).where(F.col("score") >= jobs.MIN_QUALITY)
             .select(*[F.col(f"document.`{c}`") for c in docs.columns]))
