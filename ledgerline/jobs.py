@@ -19,12 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.graph import clusters, connected_components
-from ledgerline.plans import anomalies, refresh, risk_model
+from ledgerline.plans import anomalies, balances, refresh, risk_model
 from ledgerline.plans import dimension as dim
 from ledgerline.plans import invoice_reports as inv
 from ledgerline.plans import quality
 from ledgerline.plans import reports
-from ledgerline.plans.daily_fact import SPINE_START, organization_daily, organization_days, organization_totals, refresh_tail
+from ledgerline.plans.daily_fact import (
+    SPINE_START,
+    fact_statuses,
+    organization_daily,
+    organization_days,
+    organization_totals,
+    refresh_tail,
+)
 from ledgerline.plans.invoice_dates import (
     attach_dates,
     extend_date_map,
@@ -33,7 +40,7 @@ from ledgerline.plans.invoice_dates import (
     invoice_organizations,
 )
 from ledgerline.operators import checks as C
-from ledgerline.schemas import DAILY_BALANCE, INVOICE_COLUMNS, PREVIOUS_BALANCE, RATIO, TOTAL_BALANCE
+from ledgerline.schemas import DAILY_BALANCE, INVOICE_COLUMNS, PAID, PREVIOUS_BALANCE, RATIO, REFUNDED, TOTAL_BALANCE
 from ledgerline.session import configure, fresh_location
 from ledgerline.sources import csv_export as csv
 from ledgerline.sources.csv_folder import load_csv_folder, write_line_files
@@ -62,6 +69,22 @@ def _totals(spark, base_dir, start, day) -> DataFrame:
     return organization_totals(invoices, orgs, date_map, start, day)
 
 
+def _invoice_days(spark, base_dir, start, as_of, statuses=(PAID, REFUNDED)) -> DataFrame:
+    invoices, orgs, date_map = _tables(spark, base_dir, "invoices", "organizations", "map_invoice_dates")
+    return balances.invoice_days(invoices, orgs, date_map, start, as_of, statuses or fact_statuses(invoices))
+
+
+def _moving_balances(spark, base_dir, as_of, every_day: bool) -> DataFrame:
+    """Balances on the days with invoices, or the whole fact if ``every_day`` can count."""
+    if every_day:
+        return _fact(spark, base_dir, START, as_of)
+    return balances.invoice_day_balances(_invoice_days(spark, base_dir, START, as_of))
+
+
+def _month_ends(spark, base_dir, orgs, start, as_of) -> DataFrame:
+    return balances.month_end_balances(_invoice_days(spark, base_dir, start, as_of), orgs, start, as_of)
+
+
 # --- organization dimension ---------------------------------------------------
 
 def organization_dimension_build(spark, base_dir, load_ts=LOAD_TS, location=None) -> DataFrame:
@@ -201,7 +224,7 @@ def check_mapping_parent_unique(spark, base_dir) -> DataFrame:
 
 
 def balance_jump_check(spark, base_dir, as_of=AS_OF, threshold=1.5, since=None) -> DataFrame:
-    return reports.balance_jumps(_fact(spark, base_dir, START, as_of), threshold, since)
+    return reports.balance_jumps(_moving_balances(spark, base_dir, as_of, threshold < 1), threshold, since)
 
 
 def _built_tables(spark, base_dir, as_of, load_ts, seed):
@@ -239,12 +262,12 @@ def check_failure_trend(spark, base_dir) -> DataFrame:
 # --- reports over the fact -----------------------------------------------------
 
 def monthly_usd_by_status(spark, base_dir, start=START, as_of=AS_OF) -> DataFrame:
-    return reports.monthly_usd_by_status(_fact(spark, base_dir, start, as_of))
+    return reports.monthly_usd_by_status(_invoice_days(spark, base_dir, start, as_of, statuses=None), start, as_of)
 
 
 def monthly_balance_by_country(spark, base_dir, start=START, as_of=AS_OF) -> DataFrame:
     (orgs,) = _tables(spark, base_dir, "organizations")
-    return reports.monthly_balance_by_country(_fact(spark, base_dir, start, as_of), orgs, as_of)
+    return reports.monthly_balance_by_country(_month_ends(spark, base_dir, orgs, start, as_of), orgs)
 
 
 def organization_lifetime_totals(spark, base_dir, start=START, as_of=AS_OF) -> DataFrame:
@@ -266,11 +289,12 @@ def organizations_alive_per_day(spark, base_dir, start=START, as_of=AS_OF) -> Da
 
 def cohort_balance_by_creation_month(spark, base_dir, start=START, as_of=AS_OF) -> DataFrame:
     (orgs,) = _tables(spark, base_dir, "organizations")
-    return reports.cohort_balance(_fact(spark, base_dir, start, as_of), orgs, as_of)
+    return reports.cohort_balance(_month_ends(spark, base_dir, orgs, start, as_of), orgs)
 
 
 def daily_platform_totals(spark, base_dir, start=START, as_of=AS_OF) -> DataFrame:
-    return reports.daily_platform_totals(_fact(spark, base_dir, start, as_of))
+    (orgs,) = _tables(spark, base_dir, "organizations")
+    return reports.daily_platform_totals(_invoice_days(spark, base_dir, start, as_of), orgs, start, as_of)
 
 
 def organization_balance_as_of(spark, base_dir, as_of=AS_OF, day=dt.date(2020, 12, 31)) -> DataFrame:
@@ -280,11 +304,11 @@ def organization_balance_as_of(spark, base_dir, as_of=AS_OF, day=dt.date(2020, 1
 
 
 def balance_drop_alerts(spark, base_dir, as_of=AS_OF, change=0.5) -> DataFrame:
-    return reports.balance_moves(_fact(spark, base_dir, START, as_of), change)
+    return reports.balance_moves(_moving_balances(spark, base_dir, as_of, change < 0), change)
 
 
 def distinct_paying_organizations_by_month_approx(spark, base_dir, start=START, as_of=AS_OF) -> DataFrame:
-    return reports.paying_organizations_by_month(_fact(spark, base_dir, start, as_of))
+    return reports.paying_organizations_by_month(_invoice_days(spark, base_dir, start, as_of), start, as_of)
 
 
 # --- reports over invoices -----------------------------------------------------

@@ -1,8 +1,12 @@
-"""Reports over the daily fact: monthly, per organization, per day."""
+"""Billing reports: monthly, per organization, per day.
+
+They read the days with invoices (see ``balances``), which give the same
+figures as the dense daily fact.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.calendar import date_spine
@@ -26,29 +30,25 @@ def fact_status_columns(fact: DataFrame) -> list[str]:
             if c.startswith(_PREFIX) and c.endswith(_SUFFIX)]
 
 
-def monthly_usd_by_status(fact: DataFrame) -> DataFrame:
-    """Per (month, status): sum of the daily status amounts over the month's rows.
+def _months(spark, start, as_of) -> DataFrame:
+    """Every month of the calendar, one row each."""
+    return date_spine(spark, start, as_of, "dt").select(F.trunc("dt", "month").alias("month")).distinct()
 
-    The fact is aggregated once by month (S sums), then unpivoted, so there is
-    one shuffle of at most (months x partitions) partial rows.
-    """
-    statuses = fact_status_columns(fact)
-    month = F.trunc("dt", "month").alias("month")
-    sums = [F.coalesce(F.sum(daily_col(s)), F.lit(0)).cast(MONEY).alias(s) for s in statuses]
-    monthly = fact.groupBy(month).agg(*sums)
-    return monthly.unpivot("month", statuses, "status", "amount_usd")
 
+def monthly_usd_by_status(days: DataFrame, start, as_of) -> DataFrame:
+    """Per (month, status): sum of the daily status amounts, 0 in months without any.
 
-def month_end_rows(fact: DataFrame, as_of) -> DataFrame:
-    """Each organization's fact row on its last fact day of every month (NULL ids dropped).
-
-    Organizations have every day up to ``as_of``, so a comparison of dates finds them.
+    The days are aggregated once by month (S sums), then unpivoted, so there is
+    one shuffle of at most (months x partitions) partial rows.
     """
-    last = (F.col("dt") == F.last_day("dt")) | (F.col("dt") == F.lit(as_of).cast("date"))
-    return fact.where(F.col("organization_id").isNotNull() & last).withColumn("month", F.trunc("dt", "month"))
+    statuses = fact_status_columns(days)
+    sums = days.groupBy(F.trunc("dt", "month").alias("month")).agg(*[F.sum(daily_col(s)).alias(s) for s in statuses])
+    monthly = _months(days.sparkSession, start, as_of).join(sums, "month", "left").select(
+        "month", *[F.coalesce(s, F.lit(0)).cast(MONEY).alias(s) for s in statuses])
+    return monthly.unpivot("month", statuses, "status", "amount_usd")
 
 
-def monthly_balance_by_country(fact: DataFrame, organizations: DataFrame, as_of) -> DataFrame:
+def monthly_balance_by_country(ends: DataFrame, organizations: DataFrame) -> DataFrame:
     """Month-end total balance per legal-entity country.
 
     The country comes from the organization row whose creation time the fact
@@ -65,7 +65,6 @@ def monthly_balance_by_country(fact: DataFrame, organizations: DataFrame, as_of)
                        F.col("created_date").asc_nulls_last(),
                        F.col("legal_entity_country_code").asc_nulls_last())))
                .where("__r = 1").select("organization_id", "legal_entity_country_code"))
-    ends = month_end_rows(fact, as_of).select("organization_id", "month", TOTAL_BALANCE)
     return (ends.join(country, "organization_id", "left")
             .groupBy("month", "legal_entity_country_code")
             .agg(F.count(F.lit(1)).alias("organizations"),
@@ -98,15 +97,20 @@ def refund_ratio_by_organization(lifetime: DataFrame) -> DataFrame:
                     (F.col(refunded).cast("double") / F.col(paid).cast("double")).alias("refund_ratio")))
 
 
-def daily_platform_totals(fact: DataFrame) -> DataFrame:
-    """Per fact day: organizations, paid and refunded USD, and summed balance."""
-    def total(c: str, name: str):
-        return F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)").alias(name)
+def daily_platform_totals(days: DataFrame, organizations: DataFrame, start, as_of) -> DataFrame:
+    """Per calendar day: organizations, paid and refunded USD, and summed balance.
 
-    return fact.groupBy("dt").agg(
-        F.count("organization_id").alias("organizations"),
-        total(daily_col("paid"), "paid_usd"), total(daily_col("refunded"), "refunded_usd"),
-        total(TOTAL_BALANCE, "balance_usd"))
+    The summed balance moves by what is paid less what is refunded, so its
+    running sum needs one row per calendar day, not one per organization.
+    """
+    def amount(c: str) -> Column:
+        return F.coalesce(c, F.lit(0)).cast("decimal(38,2)")
+
+    sums = days.groupBy("dt").agg(F.sum(daily_col("paid")).alias("paid"), F.sum(daily_col("refunded")).alias("refunded"))
+    rows = organizations_alive_per_day(organizations, start, as_of).join(sums, "dt", "left").select(
+        "dt", "organizations", amount("paid").alias("paid_usd"), amount("refunded").alias("refunded_usd"))
+    balance = F.sum(F.col("paid_usd") - F.col("refunded_usd")).over(Window.orderBy("dt"))
+    return rows.withColumn("balance_usd", balance.cast("decimal(38,2)"))
 
 
 def organizations_alive_per_day(organizations: DataFrame, start, as_of) -> DataFrame:
@@ -122,11 +126,10 @@ def organizations_alive_per_day(organizations: DataFrame, start, as_of) -> DataF
             .select("dt", F.coalesce(so_far, F.lit(0)).alias("organizations")))
 
 
-def cohort_balance(fact: DataFrame, organizations: DataFrame, as_of) -> DataFrame:
+def cohort_balance(ends: DataFrame, organizations: DataFrame) -> DataFrame:
     """Average month-end balance by creation-month cohort and age in months."""
     created = organization_creation(organizations).select(
         "organization_id", F.trunc("created_day", "month").alias("cohort"))
-    ends = month_end_rows(fact, as_of).select("organization_id", "month", TOTAL_BALANCE)
     return (ends.join(created, "organization_id", "inner")
             .withColumn("age", F.months_between("month", "cohort").cast("int"))
             .groupBy("cohort", "age")
@@ -135,7 +138,10 @@ def cohort_balance(fact: DataFrame, organizations: DataFrame, as_of) -> DataFram
 
 
 def balance_jumps(fact: DataFrame, threshold=1.5, since=None) -> DataFrame:
-    """Distinct (organization, day, ratio) whose ratio is strictly above ``threshold``."""
+    """Distinct (organization, day, ratio) whose ratio is strictly above ``threshold``.
+
+    From 1 on, the days with invoices are enough: on others the ratio is 1 or 0.
+    """
     cond = F.col(RATIO) > F.lit(threshold)
     if since is not None:
         cond = cond & (F.col("dt") >= F.lit(since).cast("date"))
@@ -143,7 +149,10 @@ def balance_jumps(fact: DataFrame, threshold=1.5, since=None) -> DataFrame:
 
 
 def balance_moves(fact: DataFrame, change: float = 0.5) -> DataFrame:
-    """Two-sided monitor: |total - previous| > change * |previous|, previous non-zero."""
+    """Two-sided monitor: |total - previous| > change * |previous|, previous non-zero.
+
+    From 0 on, the days with invoices are enough, as nothing moves on others.
+    """
     total, prev = F.col(TOTAL_BALANCE), F.col(PREVIOUS_BALANCE)
     moved = F.abs(total - prev) > F.lit(change).cast("decimal(10,4)") * F.abs(prev)
     return (fact.where(F.col("organization_id").isNotNull() & prev.isNotNull() & (prev != 0) & moved)
@@ -151,15 +160,16 @@ def balance_moves(fact: DataFrame, change: float = 0.5) -> DataFrame:
                     F.when(total > prev, F.lit("up")).otherwise(F.lit("down")).alias("direction")))
 
 
-def paying_organizations_by_month(fact: DataFrame) -> DataFrame:
+def paying_organizations_by_month(days: DataFrame, start, as_of) -> DataFrame:
     """Distinct organizations with a positive paid amount on some day, per month.
 
     Counted exactly: paying (month, organization) pairs are first reduced by a
     partial aggregation before the shuffle, and there are at most as many of
-    them as organizations times months, far fewer than fact rows.  An exact
-    count meets any error bound a sketch would, including small months.
+    them as organizations times months.  An exact count meets any error bound a
+    sketch would, including small months.
     """
-    month = F.trunc("dt", "month").alias("month")
-    payer = F.when(F.col(daily_col("paid")) > 0, F.col("organization_id"))
-    pairs = fact.select(month, payer.alias("payer")).distinct()
-    return pairs.groupBy("month").agg(F.count("payer").alias("organizations"))
+    pairs = (days.where(F.col(daily_col("paid")) > 0)
+             .select(F.trunc("dt", "month").alias("month"), "organization_id").distinct())
+    counts = pairs.groupBy("month").agg(F.count(F.lit(1)).alias("organizations"))
+    return (_months(days.sparkSession, start, as_of).join(counts, "month", "left")
+            .select("month", F.coalesce("organizations", F.lit(0)).alias("organizations")))

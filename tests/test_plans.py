@@ -31,3 +31,12 @@ def test_csv_lines_are_split_once(spark, small):
 @pytest.mark.parametrize("name", ["organization_lifetime_totals", "organization_balance_as_of"])
 def test_totals_need_no_row_per_day(spark, small, name):
     assert "Generate" not in _operators(getattr(jobs, name)(spark, small))
+
+
+@pytest.mark.parametrize("name", ["balance_jump_check", "balance_drop_alerts", "monthly_usd_by_status", "daily_platform_totals",
+                                  "distinct_paying_organizations_by_month_approx", "monthly_balance_by_country",
+                                  "cohort_balance_by_creation_month"])
+def test_reports_build_no_row_per_organization_and_day(spark, small, name):
+    plan = getattr(jobs, name)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence(first_day" not in plan
+    assert "sequence(first_day" in jobs._fact(spark, small)._jdf.queryExecution().optimizedPlan().toString()
