@@ -15,12 +15,42 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import takewhile
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Notices by which texts commonly name their licence.
+GNU_LICENCES = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+GNU_VERSIONS = ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"]
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+               "that the following conditions are met:")
+BSD_TWO_CLAUSES = (BSD_OPENING + " Redistributions of source code must retain the above copyright notice, this list of "
+                   "conditions and the following disclaimer. Redistributions in binary form must reproduce the above "
+                   "copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+                   "other materials provided with the distribution.")
+BSD_THIRD_CLAUSE = (" Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                    "promote products derived from this software without specific prior written permission.")
+
+
+def _gnu_notices(licence: str) -> list[str]:
+    family, version = licence.split("-")
+    name, version = f"GNU {GNU_LICENCES[family]} Public License", version.removesuffix(".0")
+    return [f"This work is licensed under the {name}, version {version}.",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+            f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+            "later version."]
+
+
+def _creative_commons_notices(terms: str, version: str, scope: str) -> list[str]:
+    return [f"Licensed under CC {terms} {version}.",
+            f"This work is licensed under a Creative Commons {CREATIVE_COMMONS[terms]} {version} {scope} License."]
+
+
+# Notices by which texts commonly name their licence.  BSD's opening alone fits each of its variants.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -30,17 +60,12 @@ TEMPLATES = {
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
             "to permit persons to whom the Software is furnished to do so, subject to the following conditions:"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met:"],
+    "BSD": [BSD_OPENING],
+    "BSD-2-Clause": [BSD_TWO_CLAUSES],
+    "BSD-3-Clause": [BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE],
+    **{licence: _gnu_notices(licence) for licence in GNU_VERSIONS},
+    **{f"CC-{terms}-{version}": _creative_commons_notices(terms, version, scope)
+       for terms in CREATIVE_COMMONS for version, scope in (("3.0", "Unported"), ("4.0", "International"))},
 }
 
 
@@ -54,6 +79,12 @@ def word_pairs(words: list[str]) -> list[str]:
     return list(dict.fromkeys(map(" ".join, zip(words, words[1:])))) or words
 
 
+def version_pairs(words: list[str]) -> list[str]:
+    """The pairs that state a notice's version: its first number, with the word before and the numbers after it."""
+    first = next((i for i, w in enumerate(words) if i and w.isdigit()), len(words))
+    return list(dict.fromkeys(map(" ".join, takewhile(lambda p: p[1].isdigit(), zip(words[first - 1:], words[first:])))))
+
+
 def telling_words(templates: list[list[str]], limit: float) -> list[str]:
     """Words of which every text within the limit of a template holds one or more.
 
@@ -79,6 +110,7 @@ def _template(licence: str, words: list[str], limit: float) -> Column:
     """What the comparison needs of a template; ``reach`` is the length in words of its longest runs."""
     pairs = word_pairs(words)
     values = {"licence": F.lit(licence), "pairs": F.array(*map(F.lit, pairs)), "single": F.lit(len(words) == 1),
+              "version": F.array(*map(F.lit, version_pairs(words))).cast("array<string>"),
               "telling": F.array(*map(F.lit, telling_words([pairs], limit))),
               "reach": F.lit(int(len(words) * (2 - limit) / limit + 1e-9) + 1)}
     return F.struct(*[v.alias(k) for k, v in values.items()])
@@ -98,16 +130,23 @@ def _runs(stretch: Column, template: Column, limit: float) -> Column:
 
     With s shared pairs among d, a run reaches it if 2s - limit * d is at least
     limit times the template's size.  The run with the highest such gain is best.
+    Only runs that state the template's version count.
     """
     expected, reach = template["pairs"], template["reach"]
     size = F.size(expected)
 
+    def versioned(distinct: Column) -> Column:
+        """How many of the pairs it takes to state the version; more than there are if they don't."""
+        places = F.transform(template["version"], lambda v: F.array_position(distinct, v))
+        return F.coalesce(F.array_max(F.transform(places, lambda p: F.when(p > 0, p).otherwise(F.size(distinct) + 1))), F.lit(0))
+
     def from_start(pairs: Column, at: Column) -> Column:
         def best(run: Column) -> Column:
             return _let(F.array_distinct(run), lambda distinct: _let(
-                F.array_max(F.transform(
+                _let(versioned(distinct), lambda least: F.array_max(F.transform(
                     F.array_compact(F.transform(distinct, lambda p, k: F.when(~p.startswith(" "), k + 1))),
-                    lambda d, s: F.struct((2 * (s + 1) - limit * d).alias("gain"), (2 * (s + 1) / (d + size)).alias("dice"), d.alias("d")))),
+                    lambda d, s: F.when(d >= least, F.struct((2 * (s + 1) - limit * d).alias("gain"),
+                                                             (2 * (s + 1) / (d + size)).alias("dice"), d.alias("d")))))),
                 lambda top: F.struct((-top["gain"]).alias("order"), (-top["dice"]).alias("less"), template["licence"].alias("licence"),
                                      (stretch["start"] + at).alias("start"),
                                      (stretch["start"] + at + F.array_position(run, F.get(distinct, top["d"] - 1)).cast("int")
@@ -122,7 +161,8 @@ def _runs(stretch: Column, template: Column, limit: float) -> Column:
             lambda at: from_start(m, at)), lambda run: -run["less"] >= limit))
 
     pairs = F.transform(stretch["words"], lambda w, k: F.when(template["single"], w).otherwise(F.concat_ws(" ", w, F.get(stretch["words"], k + 1))))
-    return _let(pairs, lambda p: F.when(F.size(F.array_intersect(p, expected)) >= size * limit / (2 - limit) - 1e-9, compare(p)))
+    return _let(pairs, lambda p: F.when((F.size(F.array_except(template["version"], p)) == 0)
+                                        & (F.size(F.array_intersect(p, expected)) >= size * limit / (2 - limit) - 1e-9), compare(p)))
 
 
 def _apart(runs: Column) -> Column:
@@ -136,7 +176,8 @@ def licence_matches(docs: DataFrame, key: str = "doc_id", text: str = "text", li
     """``key, line, licence, dice``: every notice that reaches ``limit``, with the line it starts on.
 
     Lines count from 0.  Notices do not overlap: the one that shares most with
-    its template is given, of equally good licences the first by name.
+    its template is given, of equally good licences the first by name.  A notice
+    counts only with its template's version number, so unknown versions get no name.
     NULL, empty and wordless texts match nothing; repeated rows report a notice
     once.  Another ``separator`` (a pattern) counts lines by other breaks.
     """

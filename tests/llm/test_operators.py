@@ -176,6 +176,27 @@ def test_licences_across_lines_and_within_paragraphs(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_licences_of_near_relatives(spark):
+    # Made-up notices; the last four name versions or licences without a template.
+    program = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+               "License as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+               "any later version.")
+    notices = {program.format("General", 2): "GPL-2.0", program.format("General", 3): "GPL-3.0",
+               program.format("Lesser General", 3): "LGPL-3.0", program.format("Lesser General", "2.1"): "LGPL-2.1",
+               program.format("Affero General", 3): "AGPL-3.0",
+               licences.BSD_OPENING: "BSD", licences.BSD_TWO_CLAUSES: "BSD-2-Clause",
+               licences.BSD_TWO_CLAUSES + licences.BSD_THIRD_CLAUSE: "BSD-3-Clause",
+               "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0", "Licensed under CC BY 3.0.": "CC-BY-3.0",
+               "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+               "License.": "CC-BY-NC-ND-4.0",
+               program.format("General", 7): None, "Licensed under the Apache License, Version 1.1.": None,
+               "Licensed under CC BY 2.5.": None, "Licensed under CC BY-XY 4.0.": None}
+    rows = [(i, f"Before it.\n{notice}\nAfter it.") for i, notice in enumerate(notices)]
+    found = licences.licence_matches(spark.createDataFrame(rows * 2, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(i, name) for i, name in enumerate(notices.values()) if name}
+    assert len(found) == 11 and all(r.line == 1 for r in found)
+
+
 def test_boundary_tokens_follow_the_rule():
     tokens, sections = np.array([4, 9, 10]), np.array([5, 10])  # the second token has 1 byte in the first section
     assert token_counts.attribute(tokens, sections, "first").tolist() == [2, 1]
