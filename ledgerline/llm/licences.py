@@ -69,6 +69,10 @@ TEMPLATES = {
 }
 
 
+# Words that most English texts hold.
+FREQUENT_WORDS = {"a", "and", "any", "are", "by", "for", "in", "is", "it", "of", "or", "that", "the", "this", "to", "with", "you"}
+
+
 def split_words(text: Column) -> Column:
     """The lower-case words of a text, in order."""
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -88,12 +92,13 @@ def version_pairs(words: list[str]) -> list[str]:
 def telling_words(templates: list[list[str]], limit: float) -> list[str]:
     """Words of which every text within the limit of a template holds one or more.
 
-    A match lacks few of a template's pairs; the chosen words are in more.
+    A match lacks few of a template's pairs; the chosen words are in more.  Long
+    words come first and very frequent ones last, as rare words keep fewer texts.
     """
     chosen: set[str] = set()
     for pairs in templates:
         spare, touched = len(pairs) - len(pairs) * limit / (2 - limit), set()
-        for word in sorted({w for p in pairs for w in p.split(" ")}, key=lambda w: (-len(w), w)):
+        for word in sorted({w for p in pairs for w in p.split(" ")}, key=lambda w: (w in FREQUENT_WORDS, -len(w), w)):
             if len(touched) > spare:
                 break
             chosen.add(word)
