@@ -40,3 +40,8 @@ def test_reports_build_no_row_per_organization_and_day(spark, small, name):
     plan = getattr(jobs, name)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "sequence(first_day" not in plan
     assert "sequence(first_day" in jobs._fact(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_dense_days_are_neither_joined_nor_sorted(spark, small):
+    ops = _operators(jobs._fact(spark, small))
+    assert not [o for o in ops[:ops.index("Generate")] if "Join" in o or o in ("Window", "Sort")]
