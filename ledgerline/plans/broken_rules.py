@@ -1,7 +1,8 @@
 """The records behind failed data-quality checks, with the rule that they break.
 
-Each checked table is grouped once by its key.  All of its checks are answered
-from those groups, so a table is read once however many checks it has.
+The dimension and the mapping are grouped once by their key, and all of their
+checks are answered from those groups.  The daily fact has a row for every day,
+so only the rows that break a rule are grouped by its key.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.checks import unique_per_day
 from ledgerline.plans.quality import ALERT_TAG, RATIO_CHECK
 from ledgerline.schemas import RATIO
 
@@ -47,15 +49,15 @@ def broken_records(dimension: DataFrame, mapping: DataFrame, fact: DataFrame, th
     def which(condition: Column) -> Column:
         return F.count(F.when(condition, F.lit(1)))
 
-    def repeated(key: str | None = None) -> Column:
-        return F.when((which(F.col(key).isNotNull()) if key else rows) > 1, rows)
+    def repeated(key: str) -> Column:
+        return F.when(which(F.col(key).isNotNull()) > 1, rows)
 
     names = [name for name, *_ in CHECKS]
     early = F.col("first_payment_date") < F.to_date("created_date_ts")
     found = (_broken(dimension, ["organization_id"], dict(zip(names[:3], (
                 which(early), which(F.col("organization_id").isNull()), repeated("organization_id")))))
-             .unionByName(_broken(fact, ["organization_id", "dt"], dict(zip(names[3:5], (
-                 repeated(), which(F.col(RATIO) > F.lit(threshold)))))))
+             .unionByName(_broken(unique_per_day(fact, "organization_id", "dt"), ["organization_id", "dt"], {names[3]: F.sum("n_records")}))
+             .unionByName(_broken(fact.where(F.col(RATIO) > F.lit(threshold)), ["organization_id", "dt"], {names[4]: rows}))
              .unionByName(_broken(mapping, ["parent_invoice_id"], dict(zip(names[5:], (
                  repeated("parent_invoice_id"), which(F.col("parent_invoice_id").isNull())))))))
     rule = F.create_map(*[F.lit(v) for name, _, text, _ in CHECKS for v in (name, text.format(threshold=threshold))])
