@@ -53,12 +53,13 @@ def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
 
     A quantile sketch gives bounds close around the median.  Rows below them
     are only counted, so the ordered running count sees a fraction of a
-    percent of a key's rows, and each distinct value once.
+    percent of a key's rows, and each distinct value once.  Keys are taken to be
+    few: their bounds are broadcast, so no task receives all rows of a key.
     """
     number = F.col(value).cast("double")
     bounds = rows.groupBy(key).agg(F.percentile_approx(number, [0.499, 0.501], 10_000).alias("__bounds"),
                                    F.count(F.lit(1)).alias("__n"))
-    counts = (rows.join(bounds, key).where(number <= F.col("__bounds")[1])
+    counts = (rows.join(F.broadcast(bounds), key).where(number <= F.col("__bounds")[1])
               .groupBy(key, "__n", F.when(number >= F.col("__bounds")[0], F.col(value)).alias("median"))
               .agg(F.count(F.lit(1)).alias("__count")))
     so_far = F.sum("__count").over(Window.partitionBy(key).orderBy(F.col("median").asc_nulls_first()))
@@ -96,7 +97,7 @@ def fx_rate_outliers(invoices: DataFrame, tolerance: float = 0.05) -> DataFrame:
     # |rate / median - 1| > tolerance, compared exactly on the decimals.
     far = F.abs(F.col("fx_rate") - F.col("median_rate")) > (
         F.lit(tolerance).cast("decimal(10,4)") * F.abs(F.col("median_rate")))
-    return (rated.join(medians.where(F.col("median_rate") != 0), "currency", "inner")
+    return (rated.join(F.broadcast(medians.where(F.col("median_rate") != 0)), "currency", "inner")
             .where(far)
             .select("invoice_id", "currency", "fx_rate", "median_rate", deviation.alias("deviation")))
 

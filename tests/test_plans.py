@@ -45,3 +45,12 @@ def test_reports_build_no_row_per_organization_and_day(spark, small, name):
 def test_dense_days_are_neither_joined_nor_sorted(spark, small):
     ops = _operators(jobs._fact(spark, small))
     assert not [o for o in ops[:ops.index("Generate")] if "Join" in o or o in ("Window", "Sort")]
+
+
+def test_medians_gather_no_currency_in_one_task(spark, small):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in _operators(jobs.fx_rate_outliers(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
