@@ -4,8 +4,8 @@ A late invoice changes every later running total of its organization, so an
 alert is a function of the organization's whole history.  Each micro-batch:
 
 1. appends its invoices to the seen-invoice table (epoch sink);
-2. takes the organizations it touched and rebuilds their paid/refunded fact
-   from all seen invoices of those organizations only (a semi-join, so the
+2. takes the organizations it touched and rebuilds their paid/refunded balances
+   on days with invoices (balances rest on all others) from all seen invoices of those organizations only (a semi-join, so the
    work follows the touched organizations, not the whole table);
 3. writes their complete alert rows, plus the list of touched
    organizations, for this epoch.
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.plans.balances import invoice_day_balances, invoice_days
 from ledgerline.plans.daily_fact import SPINE_START, organization_daily
 from ledgerline.plans.reports import balance_jumps
 from ledgerline.schemas import INVOICES, MONEY, PAID, REFUNDED
@@ -45,8 +46,11 @@ def _monitor_batch(batch: DataFrame, epoch: int, organizations: DataFrame, date_
     seen = read_epochs(spark, f"{table}/seen", INVOICES).drop("epoch")
     history = seen.join(touched, "organization_id", "left_semi")
     orgs = organizations.join(touched, "organization_id", "left_semi")
-    fact = organization_daily(history, orgs, date_map, SPINE_START, as_of, statuses=[PAID, REFUNDED])
-    write_epoch(balance_jumps(fact.where(F.col("organization_id").isNotNull()), threshold),
+    if threshold < 1:  # a balance at rest, whose ratio is 1, counts as well
+        balances = organization_daily(history, orgs, date_map, SPINE_START, as_of, statuses=[PAID, REFUNDED])
+    else:
+        balances = invoice_day_balances(invoice_days(history, orgs, date_map, SPINE_START, as_of))
+    write_epoch(balance_jumps(balances.where(F.col("organization_id").isNotNull()), threshold),
                 f"{table}/alerts", epoch)
 
 
