@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.keys import distinct_values
 from ledgerline.plans.daily_fact import SPINE_START, add_statuses, column_names, organization_daily, stored_statuses
-from ledgerline.schemas import TOTAL_BALANCE
+from ledgerline.schemas import PAID, REFUNDED, TOTAL_BALANCE, previous_col
 from ledgerline.sources.table_set import TableSet
 
 FACT, CHANGES = "f_organizations_daily", "fact_changes"
@@ -27,8 +27,12 @@ def fact_part(parts: int) -> Column:
 
 
 def store_fact(tables: TableSet, fact: DataFrame, parts: int = PARTS) -> None:
-    """Stage ``fact`` in parts.  The rows of a part are brought together first, so it has few files."""
-    tables.replace_parts(FACT, fact.withColumn("part", fact_part(parts)).repartition("part"), "part")
+    """Stage ``fact`` in parts.
+
+    Its rows are written by the tasks that have them.  Build it with
+    ``part=fact_part(parts)``, so that a task has days of few parts and they get few files.
+    """
+    tables.replace_parts(FACT, fact.withColumn("part", fact_part(parts)), "part")
 
 
 def read_fact(tables: TableSet, parts=None) -> DataFrame:
@@ -41,12 +45,24 @@ def read_fact(tables: TableSet, parts=None) -> DataFrame:
 
 
 def changed_organizations(before: DataFrame, after: DataFrame, as_of) -> DataFrame:
-    """Organizations with a value that differs, since when, and their balance on ``as_of`` before and after."""
+    """Organizations with a value that differs, since when, and their balance on ``as_of`` before and after.
+
+    Totals are sums of the daily amounts, so figures part only on a day with
+    amounts, on an organization's first day or where one fact has ended.  Only
+    those days and ``as_of`` are compared.
+    """
     keys = ["organization_id", "dt"]
     values = [c for c in after.columns if c not in keys]
-    old = before.select(*keys, F.struct(*values).alias("old"))
-    new = after.select(*keys, F.struct(*values).alias("new"))
     last = F.col("dt") == F.lit(as_of).cast("date")
+    ends = [fact.agg(F.max("dt")).first()[0] for fact in (before, after)]
+    telling = last | (F.col(previous_col(PAID)).isNull() & F.col(previous_col(REFUNDED)).isNull())
+    if None not in ends:
+        telling = telling | (F.col("dt") > F.lit(min(ends)))
+    for c in values:
+        if c.startswith("daily_"):
+            telling = telling | ~F.col(c).eqNullSafe(F.lit(0).cast("decimal(18,2)"))
+    old = before.where(telling).select(*keys, F.struct(*values).alias("old"))
+    new = after.where(telling).select(*keys, F.struct(*values).alias("new"))
     return (old.join(new, keys, "full").groupBy("organization_id").agg(
         F.min(F.when(~F.col("old").eqNullSafe(F.col("new")), F.col("dt"))).alias("first_changed_dt"),
         F.max(F.when(last, F.col(f"old.{TOTAL_BALANCE}"))).alias("old_balance_usd"),
@@ -79,11 +95,14 @@ def repair_fact(tables: TableSet, late: DataFrame, invoices: DataFrame, organiza
     stored = add_statuses(read_fact(tables, hit), dict(zip(statuses, names)))
     built = organization_daily(invoices.join(touched, "organization_id", "left_semi"),
                                organizations.join(touched, "organization_id", "left_semi"),
-                               date_map, start, as_of, statuses=statuses, names=names).where("organization_id IS NOT NULL")
-    kept = stored.join(touched, "organization_id", "left_anti")
-    before = stored.join(touched, "organization_id", "left_semi")
+                               date_map, start, as_of, statuses=statuses, names=names,
+                               part=fact_part(parts)).where("organization_id IS NOT NULL")
+    # Every task gets the touched ids, as the stored days are far too many to be shuffled for them.
+    ids = F.broadcast(touched)
+    kept = stored.join(ids, "organization_id", "left_anti")
+    before = stored.join(ids, "organization_id", "left_semi")
     store_fact(tables, kept.select(*built.columns).unionByName(built), parts)
-    after = read_fact(tables, hit).join(touched, "organization_id", "left_semi")
+    after = read_fact(tables, hit).join(ids, "organization_id", "left_semi")
     changes = tables.replace(CHANGES, changed_organizations(before, after, as_of))
     tables.commit()
     return changes

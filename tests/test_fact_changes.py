@@ -65,6 +65,29 @@ def test_changes_are_those_between_two_builds(spark, source, stored):
     assert changes.count() > 0 and _same(changes, expected)
 
 
+def test_changes_equal_a_comparison_of_every_day(source):
+    """Also if organizations begin on another day and the later fact goes on for longer."""
+    invoices, orgs, date_map = source
+    moved = orgs.withColumn("created_date", F.when(F.col("organization_id") % 3 == 0, "2021-02-03T00:00:00Z").otherwise(F.col("created_date")))
+    before = organization_daily(invoices.where("invoice_id % 10 != 0"), orgs, date_map, START, END).where("organization_id IS NOT NULL").cache()
+    for end in (END, END + dt.timedelta(days=3)):
+        after = organization_daily(invoices, moved, date_map, START, end).where("organization_id IS NOT NULL").cache()
+        differing = before.exceptAll(after).unionByName(after.exceptAll(before)).groupBy("organization_id").agg(F.min("dt").alias("first_changed_dt"))
+        changes = changed_organizations(before, after, end)
+        assert changes.count() > 0 and _same(changes.select(differing.columns), differing)
+
+
+def test_storing_the_fact_leaves_its_days_where_they_are(spark):
+    staged = []
+
+    class Tables:
+        def replace_parts(self, table, rows, part):
+            staged.append(rows)
+
+    store_fact(Tables(), spark.range(9).withColumnRenamed("id", "organization_id"), parts=4)
+    assert "Repartition" not in staged[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_unfinished_change_leaves_the_former_tables(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     tables.replace("a", spark.range(3))
