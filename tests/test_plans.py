@@ -47,6 +47,11 @@ def test_dense_days_are_neither_joined_nor_sorted(spark, small):
     assert not [o for o in ops[:ops.index("Generate")] if "Join" in o or o in ("Window", "Sort")]
 
 
+def test_invoices_are_summed_once_not_once_per_status(spark, small):
+    plan = jobs._fact(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"amount#\d+ \* fx_rate#\d+", plan)) == 1
+
+
 def test_medians_gather_no_currency_in_one_task(spark, small):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
