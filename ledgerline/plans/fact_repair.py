@@ -1,4 +1,4 @@
-"""Repair the stored daily fact when invoices arrive for days long past.
+"""Change the stored daily fact: append new days, or repair it when invoices arrive for days long past.
 
 The stored fact is cut into parts by a hash of the organization.  Late invoices
 touch the whole history of their organizations and of no others, so only those
@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.keys import distinct_values
-from ledgerline.plans.daily_fact import SPINE_START, add_statuses, column_names, organization_daily, stored_statuses
+from ledgerline.plans.daily_fact import (
+    SPINE_START,
+    add_statuses,
+    column_names,
+    first_reloaded_day,
+    organization_daily,
+    recomputed_tail,
+    stored_statuses,
+)
 from ledgerline.schemas import PAID, REFUNDED, TOTAL_BALANCE, previous_col
 from ledgerline.sources.table_set import TableSet
 
@@ -44,6 +52,16 @@ def read_fact(tables: TableSet, parts=None) -> DataFrame:
     return reduce(DataFrame.unionByName, [add_statuses(f, every) for f in frames])
 
 
+def refresh_fact(tables: TableSet, invoices: DataFrame, organizations: DataFrame, date_map: DataFrame, previous_end, as_of,
+                 days_to_reload: int = 4, start=SPINE_START) -> DataFrame:
+    """Bring the stored fact from ``previous_end`` up to ``as_of``, writing only the days that are computed again or new."""
+    tail = recomputed_tail(read_fact(tables), invoices, organizations, date_map, previous_end, as_of, days_to_reload, start)
+    tables.keep(FACT, f"dt < DATE'{first_reloaded_day(previous_end, days_to_reload)}'")
+    tables.append(FACT, tail)
+    tables.commit()
+    return read_fact(tables)
+
+
 def changed_organizations(before: DataFrame, after: DataFrame, as_of) -> DataFrame:
     """Organizations with a value that differs, since when, and their balance on ``as_of`` before and after.
 

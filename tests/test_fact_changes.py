@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans.daily_fact import organization_daily, refresh_tail, stored_statuses
-from ledgerline.plans.fact_repair import CHANGES, FACT, changed_organizations, read_fact, repair_fact, store_fact
+from ledgerline.plans.fact_repair import CHANGES, FACT, changed_organizations, read_fact, refresh_fact, repair_fact, store_fact
 from ledgerline.sources.table_set import TableSet
 from ledgerline.sources.tables import read_source
 
@@ -117,3 +117,19 @@ def test_refresh_keeps_amounts_of_stored_statuses(spark, source):
     for status in ("IN REVIEW", "brand new"):
         assert kept.where(first != F.col(f"total_previous_{names[status]}_amount_usd").isNull()).count() == 0
         assert kept.where(F.col(f"total_{names[status]}_amount_usd") != 0).count() == 0
+
+
+def test_refresh_writes_only_the_last_days(spark, source, stored):
+    """Stored files stay; a second refresh starts from the first, and the result equals a full build."""
+    tables = TableSet(spark, stored(source[0]))
+    before, end = tables.files(FACT), END
+    for later in (dt.date(2021, 7, 10), dt.date(2021, 7, 31)):
+        refresh_fact(tables, *source, end, later, start=START)
+        tables, end = TableSet(spark, tables.location), later
+    found, full = read_fact(tables), organization_daily(*source, START, end)
+    digest = [F.count(F.lit(1)), F.sum(F.xxhash64(*full.columns).cast("decimal(38,0)"))]
+    assert found.columns == full.columns and found.agg(*digest).first() == full.agg(*digest).first()
+    after = tables.files(FACT)
+    assert before.items() <= after.items() and len(after) == len(before) + 2
+    added = [spark.read.parquet(after[p]).agg(F.min("dt")).first()[0] for p in after.keys() - before.keys()]
+    assert min(added) == dt.date(2021, 6, 27)
