@@ -96,6 +96,8 @@ def repair_fact(tables: TableSet, late: DataFrame, invoices: DataFrame, organiza
     row per organization whose figures differ.  Days of other organizations stay
     as stored, and so do the files of parts without a touched one.
     """
+    if not all(part.isdigit() for part in tables.files(FACT)):
+        raise ValueError("the stored fact has days outside its parts by organization; store it with store_fact first")
     touched = late.where("organization_id IS NOT NULL").select("organization_id").distinct()
     every = {}
     for frame in tables.frames(FACT):
