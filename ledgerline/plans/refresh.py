@@ -50,7 +50,8 @@ def refresh_tables(tables: TableSet, invoices: DataFrame, organizations: DataFra
         "failures", "status")
     if HISTORY in tables:
         checked = checked.unionByName(tables.read(HISTORY).where(F.col("as_of") != F.lit(as_of).cast("date")))
-    tables.replace(HISTORY, checked.coalesce(1))
+    # A few rows for one file; unlike coalesce, this does not make one task do the whole work before it.
+    tables.replace(HISTORY, checked.repartition(1))
 
 
 def take_delivery(tables: TableSet, folder: str, invoices: DataFrame, organizations: DataFrame, date_map: DataFrame, as_of,

@@ -10,6 +10,8 @@ the first reason that applies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,9 +78,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                .when(~numbers_ok, F.lit("bad_number"))
                .when(~text_ok, F.lit("bad_text")))
     judged = with_fields.select("file_name", "line_number", "line", "__fields", _once(reason).alias("reason"))
-    typed = [F.when(F.col("reason").isNull() & (_field(index[f.name]) != ""), _field(index[f.name]))
-              .cast(f.dataType).alias(f.name) for f in INVOICES.fields]
-    return judged.select("file_name", "line_number", "line", "reason", *typed)
+    # Fields of good lines only: short expressions, which the JVM compiles, then give all columns.
+    parsed = judged.select("file_name", "line_number", "line", "reason",
+                           _once(F.when(F.col("reason").isNull(), F.col("__fields"))).alias("__fields"))
+    typed = [(F.nullif(_field(i), F.lit("")) if f.name in TEXT_COLUMNS else _field(i).try_cast(f.dataType)).alias(f.name)
+             for i, f in enumerate(INVOICES.fields)]
+    return parsed.select("file_name", "line_number", "line", "reason", *typed)
 
 
 def good_invoices(classified: DataFrame, with_position: bool = False) -> DataFrame:
@@ -144,8 +149,10 @@ def export_csv_chunks(invoices: DataFrame, path: str, max_bytes: int = MAX_CHUNK
             .select("file_name", "rows", "bytes"))
 
 
-def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read CSV export files from disk as ``file_name, line_number, line``; the name is the file's full path.
+def read_export_files(spark: SparkSession, paths: str | list[str], name: Callable[[str], Column] = F.col) -> DataFrame:
+    """Read CSV export files from disk as ``file_name, line_number, line``.
+
+    The file name is the full path, or what ``name`` makes of the column with it.
 
     Large files are read in splits by several tasks.  The lines of a split are
     numbered in order, and the lines of the splits before it are added.  Lines
@@ -159,8 +166,9 @@ def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     lines = spark.read.parquet(staged)
     splits = lines.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
     before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
-    return (lines.join(splits.withColumn("before", before), ["file_name", "split"])
-            .select("file_name", (F.col("place") - F.col("first") + F.col("before") + 1).alias("line_number"), "line"))
+    named = splits.withColumn("before", before).withColumn("name", name("file_name"))
+    return (lines.join(F.broadcast(named), ["file_name", "split"])
+            .select(F.col("name").alias("file_name"), (F.col("place") - F.col("first") + F.col("before") + 1).alias("line_number"), "line"))
 
 
 def load_invoice_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,8 @@ one takes them again.
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,27 +20,52 @@ from ledgerline.sources.tables import _fs
 
 RECORD = "file_name string, data_lines long, loaded long, quarantined long, blank long, amount_total decimal(38,2)"
 INVOICES, QUARANTINE, FILES = "delivered_invoices", "quarantined_lines", "loaded_files"
+PIECE_LINES = 500_000  # of a file that several tasks write
 
 
 def write_line_files(lines: DataFrame, folder: str) -> str:
-    """Write recorded export lines (``file_name, line_number, line``) as the files that they came from."""
+    """Write recorded export lines (``file_name, line_number, line``) as the files that they came from.
+
+    Several tasks sort and write the pieces of a long file; one more then copies
+    them into the file, in order and line by line.  So no task holds a whole file.
+    """
     spark, parts = lines.sparkSession, f"{folder.rstrip('/')}_parts"
-    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_number").select("file_name", "line")
-     .write.partitionBy("file_name").text(parts, lineSep="\n"))
+    piece = F.greatest(F.floor(F.col("line_number") / PIECE_LINES), F.lit(0))
+    (lines.withColumn("piece", piece).repartition("file_name", "piece")
+     .sortWithinPartitions("file_name", "piece", "line_number").select("file_name", "piece", "line")
+     .write.partitionBy("file_name", "piece").text(parts, lineSep="\n"))
     files, root = _fs(spark, parts)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+
+    def written(folder) -> list:
+        return sorted((f.getPath() for f in files.listStatus(folder) if f.getPath().getName().startswith("part-")), key=str)
+
+    long_files = []
     for status in files.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("file_name="):
             target = path(f"{folder.rstrip('/')}/{unquote(name.removeprefix('file_name='))}")
             files.mkdirs(target.getParent())
-            for written in files.listStatus(status.getPath()):
-                if written.getPath().getName().startswith("part-"):
-                    files.rename(written.getPath(), target)
+            numbered = {int(p.getPath().getName().removeprefix("piece=")): p.getPath() for p in files.listStatus(status.getPath())}
+            pieces = [f for number in sorted(numbered) for f in written(numbered[number])]
+            if len(pieces) == 1:
+                files.rename(pieces[0], target)
+            else:
+                long_files.append(([str(p) for p in pieces], f"{parts}/joined/{len(long_files)}", target))
+    with ThreadPool(8) as pool:
+        pool.starmap(lambda pieces, joined, _: _join_pieces(spark, pieces, joined), long_files)
+    for _, joined, target in long_files:
+        files.rename(written(path(joined))[0], target)
     files.delete(root, True)
     return folder
 
 
+def _join_pieces(spark: SparkSession, pieces: list[str], folder: str) -> None:
+    """Write the lines of text files, one file after the other, as one file in ``folder``."""
+    texts = [spark.read.text(p, lineSep="\n") for p in pieces]
+    reduce(DataFrame.union, texts).coalesce(1).write.text(folder, lineSep="\n")
+
+
 def _name_in(spark: SparkSession, folder: str, path: str) -> Column:
     """A file's path relative to ``folder``, from its full path, in which special characters are escaped."""
     files, root = _fs(spark, folder)
@@ -64,7 +91,7 @@ def load_csv_folder(tables: TableSet, folder: str) -> DataFrame:
     new = found.collect()
     if not new:
         return tables.read(FILES) if FILES in tables else spark.createDataFrame([], RECORD)
-    lines = read_export_files(spark, [f"{root}/{r.file_name}" for r in new]).withColumn("file_name", _name_in(spark, folder, "file_name"))
+    lines = read_export_files(spark, [f"{root}/{r.file_name}" for r in new], lambda path: _name_in(spark, folder, path))
     classified = classify_lines(lines)
     good = tables.append(INVOICES, good_invoices(classified, with_position=True))
     bad = tables.append(QUARANTINE, quarantined_lines(classified))

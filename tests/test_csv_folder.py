@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerline.sources import csv_folder
 from ledgerline.sources.csv_export import HEADER, classify_lines, read_export_files
 from ledgerline.sources.csv_folder import INVOICES, QUARANTINE, load_csv_folder, write_line_files
 from ledgerline.sources.table_set import TableSet
@@ -70,3 +71,21 @@ def test_recorded_lines_come_back_from_their_files(spark, small, tmp_path):
 def test_only_one_trailing_return_is_removed(spark, line, reason):
     rows = spark.createDataFrame([("f", 2, line)], "file_name string, line_number long, line string")
     assert classify_lines(rows).first().reason == reason
+
+
+def test_a_long_file_is_written_in_pieces_and_joined_in_order(spark, tmp_path, monkeypatch):
+    """Made-up lines, given in reverse order."""
+    monkeypatch.setattr(csv_folder, "PIECE_LINES", 10)
+    join, joined = csv_folder._join_pieces, []
+
+    def watched(session, pieces, folder):
+        joined.extend(len(session.read.text(p).collect()) for p in pieces)
+        join(session, pieces, folder)
+
+    monkeypatch.setattr(csv_folder, "_join_pieces", watched)
+    rows = [(name, n, f"{name} {n}" if n % 7 else "") for name, last in (("day/long.csv", 123), ("short.csv", 9)) for n in range(last, 0, -1)]
+    folder = write_line_files(spark.createDataFrame(rows, "file_name string, line_number long, line string"), str(tmp_path / "files"))
+    for name in ("day/long.csv", "short.csv"):
+        assert (tmp_path / "files" / name).read_text() == "".join(f"{line}\n" for f, _, line in reversed(rows) if f == name)
+    assert sum(joined) == 123 and max(joined) == 10
+    assert not os.path.exists(f"{folder}_parts")
